@@ -484,3 +484,64 @@ def query_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_role_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users grouped into roles by their activity mix."""
     return models.user_role_clustering(usage_log(spark, tables_dir))
+
+
+# Streaming: the stored tables replayed as streams.
+
+
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).parquet(f"{path}*")
+
+
+def stream_ingest_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log directory ingested as a stream of arriving files, each loaded once."""
+    from usagelens.streaming import jobs as streams
+
+    root = run_dir(spark, "stream-ingest")
+    store = UsageStore(spark, f"{root}/store")
+    files = _stream(spark, tables_dir, "log_files")
+    return streams.stream_ingest_logs(
+        spark, files, store, f"{root}/checkpoint", DIRECTORY_TODAY, loaded_files(spark, tables_dir)
+    )
+
+
+def stream_template_counts_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly rows per template, maintained while the usage table streams in."""
+    from usagelens.streaming import jobs as streams
+
+    root = run_dir(spark, "stream-hourly")
+    return streams.stream_template_counts_windowed(
+        spark, _stream(spark, tables_dir, "usage_log"), f"{root}/checkpoint", f"{root}/out"
+    )
+
+
+def stream_count_query_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort count outcomes as stages stream in, waiting at most six hours per stage."""
+    from usagelens.streaming import jobs as streams
+
+    root = run_dir(spark, "stream-counts")
+    return streams.stream_count_query_outcomes(
+        spark, _stream(spark, tables_dir, "usage_log"), f"{root}/checkpoint", f"{root}/out"
+    )
+
+
+def stream_refused_login_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for accounts refused three times within ten minutes, as refusals stream in."""
+    from usagelens.streaming import jobs as streams
+
+    root = run_dir(spark, "stream-alerts")
+    return streams.stream_refused_login_alerts(
+        spark, _stream(spark, tables_dir, "usage_log"), f"{root}/checkpoint", f"{root}/out"
+    )
+
+
+def stream_dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usage table streamed through first-copy de-duplication."""
+    from usagelens.streaming import jobs as streams
+
+    root = run_dir(spark, "stream-dedupe")
+    return streams.stream_dedupe_records(
+        spark, _stream(spark, tables_dir, "usage_log"), f"{root}/checkpoint", f"{root}/out"
+    )

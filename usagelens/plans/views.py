@@ -101,6 +101,35 @@ def count_query(log: DataFrame) -> DataFrame:
     return out.select(*view_columns("SqlStatement", "PatientCount", *_TIMING))
 
 
+def bounded_count_query(log: DataFrame, bound_hours: float = 6) -> DataFrame:
+    """``count_query`` where a stage pairs with a start only within [start, start + bound].
+
+    A start with no compile inside the bound gives no row; completions and failures
+    outside it are treated as absent.  Used where stages stream in and a request may only
+    wait a bounded time for them.
+    """
+    bound = F.expr(f"INTERVAL {int(bound_hours * 3600 * 1_000_000)} MICROSECONDS")
+    start = _start(log, T.COUNT_START).where(F.col("RequestId").isNotNull()).withColumnRenamed("RequestId", "_rid")
+    compiled = _stage(log, T.COUNT_COMPILE, "_compile_ts", SqlStatement=lambda v: json_scalar(v, "$.Sql"))
+    done = _stage(log, T.COUNT_DONE, "_done_ts", PatientCount=lambda v: json_scalar(v, "$.Cohort.Count"))
+    failed = _stage(log, T.COUNT_FAILED, "_fail_ts", Error=_error)
+
+    def within(stage: DataFrame, ts: str, how: str, out: DataFrame) -> DataFrame:
+        st = stage.withColumnRenamed("RequestId", "_srid")
+        cond = (
+            (F.col("_rid") == F.col("_srid"))
+            & (F.col(ts) >= F.col("Timestamp"))
+            & (F.col(ts) <= F.col("Timestamp") + bound)
+        )
+        return out.join(st, cond, how).drop("_srid")
+
+    joined = within(compiled, "_compile_ts", "inner", start)
+    joined = within(done, "_done_ts", "left", joined)
+    joined = within(failed, "_fail_ts", "left", joined).withColumnRenamed("_rid", "RequestId")
+    out = joined.select(*_CONTEXT, "SqlStatement", "PatientCount", *_timing())
+    return out.select(*view_columns("SqlStatement", "PatientCount", *_TIMING))
+
+
 def _date_filter(panel: Column, side: str) -> list[Column]:
     base = f"$.DateFilter.{side}"
     return [
