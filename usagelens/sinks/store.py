@@ -112,3 +112,24 @@ class UsageStore:
         path = self.staging_path(run_id)
         chosen.select("path", "file_name").write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
+
+
+def write_usage_log_jdbc(rows: DataFrame, url: str, table: str, batch_size: int = 1000, **properties: str) -> None:
+    """Append usage rows to a database table over JDBC, ``batch_size`` rows per round trip.
+
+    Columns are matched by name, so the table may order them differently.  The target is
+    read once first (an empty probe) so that a wrong URL or table fails before any write.
+    JDBC appends are at-least-once: a retried task can insert its rows again.
+    """
+    reader = rows.sparkSession.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    target = reader.load()
+    missing = [c for c in rows.columns if c not in target.columns]
+    if missing:
+        raise ValueError(f"target table lacks columns {missing}")
+    writer = rows.select(*target.columns).write.format("jdbc").mode("append")
+    writer = writer.option("url", url).option("dbtable", table).option("batchsize", batch_size)
+    for key, value in properties.items():
+        writer = writer.option(key, value)
+    writer.save()

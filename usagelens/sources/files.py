@@ -26,6 +26,25 @@ def read_log_directory(spark: SparkSession, directory: str) -> DataFrame:
     )
 
 
+def read_log_lines(spark: SparkSession, directory: str, file: str | None = None) -> DataFrame:
+    """Fast path for directories whose records sit one per line: (file_name, record).
+
+    Reads every ``*.log`` file directly in ``directory`` with the splittable text source,
+    so large files are read by many tasks.  With ``file``, reads only that file name, with
+    no suffix check; a missing file gives no rows.  Files whose records span lines or sit
+    back to back need ``frame_pieces`` instead.
+    """
+    reader = spark.read.option("pathGlobFilter", file if file is not None else f"*{LOG_SUFFIX}")
+    try:
+        lines = reader.text(directory)
+    except Exception as err:  # the text source raises when nothing matches
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], "file_name string, record string")
+        raise
+    named = lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("record"))
+    return named.where(F.trim("record") != "")
+
+
 def file_date(name: Column | str) -> Column:
     """The date in a file name: its first run of eight digits read as yyyyMMdd."""
     col = F.col(name) if isinstance(name, str) else name
