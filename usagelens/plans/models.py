@@ -33,12 +33,13 @@ def failure_training_set(log: DataFrame) -> DataFrame:
         *[F.max(c).alias(c) for c in SHAPE_FEATURES], F.first(user_key("User")).alias("user")
     )
     rows = outcome.join(shape, "RequestId")
+    # Missing parts of a definition count as empty; an unknown start time as hour 0, day 0.
     return rows.select(
         "RequestId",
         F.coalesce("user", F.lit("(none)")).alias("user"),
-        *[F.col(c).cast("double") for c in SHAPE_FEATURES],
-        F.hour("_start").cast("double").alias("hour"),
-        F.dayofweek("_start").cast("double").alias("weekday"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in SHAPE_FEATURES],
+        F.coalesce(F.hour("_start").cast("double"), F.lit(0.0)).alias("hour"),
+        F.coalesce(F.dayofweek("_start").cast("double"), F.lit(0.0)).alias("weekday"),
         "failed",
     )
 
