@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.operators.ingest import LOADED, REJECTED, classify_pieces, envelope_value
@@ -64,24 +64,20 @@ def load_files(
     """Load the ``chosen`` files (path, file_name) of the manifest ``files`` into ``store``.
 
     The chosen names are staged first, so the data write and the ledger write see the same
-    list even if the directory changes meanwhile.  Entries loaded are counted by an
-    observation on the write itself, with no second pass.
+    list even if the directory changes meanwhile.  Entries loaded are counted from the
+    written partitions of the chosen files, which reads Parquet metadata and no columns.
     """
     run_id = store.new_run_id()
     staged = store.stage(run_id, chosen)
     picked = files.join(staged.select("file_name"), "file_name", "left_semi")
     classified = classify_pieces(frame_pieces(picked), ignored)
-    observed = Observation(f"load_{run_id}")
-    rows = stored_pieces(classified).observe(
-        observed, F.count(F.when(F.col("outcome") == LOADED, 1)).alias("loaded")
-    )
-    store.write_rows(rows)
-    entries = int(observed.get.get("loaded", 0) or 0)
+    store.write_rows(stored_pieces(classified))
     if record:
         store.record_files(staged)
     loaded = store.usage_rows(with_source=True).join(
         staged.select(F.col("file_name").alias("source_file")), "source_file", "left_semi"
     )
+    entries = loaded.count()
     return LoadResult(
         rows=loaded, files=staged, entries_loaded=entries, files_processed=staged.count()
     )
