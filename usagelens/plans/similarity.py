@@ -31,10 +31,21 @@ def shingles(text: Column, width: int = 5) -> Column:
     return F.when(trim_space(text) == "", F.array().cast("array<string>")).otherwise(runs)
 
 
-def shingle_hashes(statements: DataFrame, text: str = "SqlStatement") -> DataFrame:
-    """Distinct (id, x) rows: statement id (SHA-256 of its text) and a 64-bit shingle hash."""
-    rows = statements.select(F.sha2(text, 256).alias("id"), F.explode(shingles(F.col(text))).alias("_s"))
-    return rows.select("id", F.xxhash64("_s").alias("x")).distinct()
+def shingle_hashes(statements: DataFrame, text: str = "SqlStatement", width: int = 5) -> DataFrame:
+    """Distinct (id, x) rows: statement id (SHA-256 of its text) and a 64-bit shingle hash.
+
+    The word array is zipped with its shifted copies and exploded, so joining and hashing
+    each shingle are plain projections rather than per-element lambda calls.
+    """
+    t = trim_space(F.col(text))
+    words = F.when(t != "", F.split(t, r"(?U)\s+"))
+    rows = statements.select(F.sha2(text, 256).alias("id"), words.alias("_w"))
+    n = F.size("_w")
+    runs = F.greatest(n - (width - 1), F.lit(1))
+    shifted = [F.slice("_w", i + 1, runs).alias(f"w{i}") for i in range(width)]
+    zipped = rows.where(F.col("_w").isNotNull()).select("id", F.explode(F.arrays_zip(*shifted)).alias("_z"))
+    parts = [F.col(f"_z.w{i}") for i in range(width)]
+    return zipped.select("id", F.xxhash64(F.concat_ws(" ", *parts)).alias("x")).distinct()
 
 
 def minhash_buckets(hashes: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
