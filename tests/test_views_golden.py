@@ -76,7 +76,7 @@ def test_small_views(log):
     assert views.export_redcap(log).count() == 1
 
 
-def test_view_columns_match_their_contract(log):
+def test_view_columns_have_the_published_layout(log):
     expected = {
         "v_CountQuery": 15, "v_CountQueryDetail": 28, "v_DatasetQuery": 23, "v_DemographicsDatasetQuery": 16,
         "v_ConceptChildren": 9, "v_ConceptSearch": 10, "v_Login": 13, "v_UnauthorizedLogin": 8,

@@ -4,7 +4,7 @@ Each view is a function ``usage_log DataFrame -> DataFrame`` and none reads anot
 A view filters the event types it needs (pushed into the Parquet scan), parses each
 payload once, projects the few fields it reports and, for request views, joins the stages
 of a request on RequestId.  Column names, order and types are the views' published
-contract; ``register_views`` exposes them to SQL under their historic names.
+interface; ``register_views`` exposes them to SQL under their historic names.
 """
 
 from __future__ import annotations
