@@ -82,13 +82,15 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
 class Hashes:
     """Hashes of any spans of a byte array, each found in constant time.
 
-    With ``fold_case`` the letters A to Z hash like a to z.
+    With ``fold_case`` the letters A to Z hash like a to z.  Another ``seed`` gives hashes that
+    are independent of the first ones.
     """
 
-    def __init__(self, data: np.ndarray, fold_case: bool = False) -> None:
+    def __init__(self, data: np.ndarray, fold_case: bool = False, seed: int = 0) -> None:
         n = len(data)
         self._inverse = _powers(max(23, n.bit_length()))[1]
-        values = (_VALUES[_LOWER] if fold_case else _VALUES)[data]
+        table = mix(_VALUES + np.uint64(seed)) if seed else _VALUES
+        values = (table[_LOWER] if fold_case else table)[data]
         values *= _powers(max(23, n.bit_length()))[0][:n]
         self._sums = np.zeros(n + 1, np.uint64)
         np.cumsum(values, out=self._sums[1:])
@@ -101,6 +103,13 @@ class Hashes:
         out += (ends - starts).astype(np.uint64)
         return mix(out)
 
+    def running(self, length: int) -> np.ndarray:
+        """The hash of the ``length`` bytes from each place on."""
+        out = self._sums[length:] - self._sums[:-length]
+        out *= self._inverse[: len(out)]
+        out += np.uint64(length)
+        return mix(out)
+
 
 def words(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all runs of bytes other than white space, and each text's first word.
