@@ -1,23 +1,14 @@
-"""Intermediate tables of the corpus operators, kept in the folder that the cluster shares."""
+"""Tables that the corpus operators read and keep."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from usagelens.session import run_dir
+from usagelens.session import stored
 
+__all__ = ["documents", "stored"]
 
-def stored(frame: DataFrame, job: str) -> DataFrame:
-    """Write ``frame`` to a new folder of the shared storage and read it back.
 
-    This cuts the lineage, so a lost executor costs a re-read and not a recomputation.
-    """
-    spark = frame.sparkSession
-    folder = run_dir(spark, job)
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
-
-
-def documents(spark, tables_dir: str) -> DataFrame:
+def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents table below ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir}/documents.parquet")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -39,3 +39,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/usagelens/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """Write ``frame`` to a new folder of the shared storage and read it back.
+
+    This cuts the lineage, so a lost executor costs a re-read and not a recomputation.
+    """
+    folder = run_dir(frame.sparkSession, job)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
