@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SLICE_ROWS = 2000
 
 _BASE = 0x9E3779B97F4A7C1B  # odd, and 3 modulo 8, so that its powers differ in their low bits
@@ -88,10 +88,10 @@ class Hashes:
 
     def __init__(self, data: np.ndarray, fold_case: bool = False, seed: int = 0) -> None:
         n = len(data)
-        self._inverse = _powers(max(23, n.bit_length()))[1]
+        self._inverse = _powers(max(21, n.bit_length()))[1]
         table = mix(_VALUES + np.uint64(seed)) if seed else _VALUES
         values = (table[_LOWER] if fold_case else table)[data]
-        values *= _powers(max(23, n.bit_length()))[0][:n]
+        values *= _powers(max(21, n.bit_length()))[0][:n]
         self._sums = np.zeros(n + 1, np.uint64)
         np.cumsum(values, out=self._sums[1:])
 

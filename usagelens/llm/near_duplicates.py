@@ -29,15 +29,16 @@ NGRAM_WORDS = 5
 SIMILAR, OF = 4, 5
 FREQUENT_NGRAMS = 100_000
 PROFILE_BINS = 64
+NEIGHBOURS = (1, 2, 3, 5, 8, 13)
+BROADCAST_IDS = 1_000_000  # of 16 bytes
 _BITS = np.uint64(51)
 _FACTORS = mix(np.arange(100, 100 + NGRAM_WORDS, dtype=np.uint64)) | np.uint64(1)
 
 
-def ngrams(part: Slice, frequent: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of each text as numbers, rarest first: text of each, and n-gram.
+def ngrams(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of each text as numbers in ascending order: text of each, and n-gram.
 
-    ``frequent`` lists frequent n-grams in ascending order of frequency; they come after all
-    others.  A text of fewer words than an n-gram has is one n-gram; one without words has none.
+    A text of fewer words than an n-gram has is one n-gram; one without words has none.
     """
     starts, ends, first = words(part)
     word = np.append(Hashes(part.data, fold_case=True).of(starts, ends), np.zeros(NGRAM_WORDS, np.uint64))
@@ -49,17 +50,27 @@ def ngrams(part: Slice, frequent: np.ndarray | None = None) -> tuple[np.ndarray,
         value += np.where(left > i, word[i : n + i], np.uint64(0)) * _FACTORS[i]
     whole = (left >= NGRAM_WORDS) | ((left == count[owner]) if n else left > 0)
     value = mix(value[whole]) >> (np.uint64(64) - _BITS)
-    if frequent is not None and len(frequent):
-        order = np.argsort(frequent)
-        at = np.minimum(np.searchsorted(frequent, value, sorter=order), len(frequent) - 1)
-        rank = order[at]
-        value = np.where(frequent[rank] == value, (np.uint64(1) << _BITS) | rank.astype(np.uint64), value)
-    # The text's number stands above the n-gram, so one sort orders and separates the sets.
+    return _sorted(owner[whole], value, np.unique)
+
+
+def _sorted(owner: np.ndarray, value: np.ndarray, by) -> tuple[np.ndarray, np.ndarray]:
+    """Sort by text, then by value: the text's number stands above the value, so ``by`` sorts one array."""
     bits = _BITS + np.uint64(1)
-    both = np.unique((owner[whole].astype(np.uint64) << bits) | value)
+    both = by((owner.astype(np.uint64) << bits) | value)
     return (both >> bits).astype(np.int64), both & ((np.uint64(1) << bits) - np.uint64(1))
 
 
+def rarest_first(owner: np.ndarray, value: np.ndarray, frequent: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Put the n-grams of each text in an order that all texts share: frequent ones last, by their rank.
+
+    ``frequent`` is sorted; ``ranks`` are higher for n-grams that are more frequent.
+    """
+    if not len(frequent):
+        return owner, value
+    at = np.minimum(np.searchsorted(frequent, value), len(frequent) - 1)
+    return _sorted(owner, np.where(frequent[at] == value, (np.uint64(1) << _BITS) | ranks[at], value), np.sort)
+
+
 def _classes(owner: np.ndarray, value: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Size of each text's set, and a number that equal sets share."""
     size = np.bincount(owner, minlength=texts)
@@ -95,14 +106,16 @@ def _prefixes(frequent):
         for batch in batches:
             for part in slices(batch.column(0)):
                 texts = len(part.sizes)
-                plain_owner, plain = ngrams(part)
-                size, group = _classes(plain_owner, plain, texts)
+                owner, value = ngrams(part)
+                size, group = _classes(owner, value, texts)
                 once = np.zeros(texts, bool)
                 once[np.unique(group, return_index=True)[1]] = True
-                owner, value = ngrams(part, frequent.value)
+                first = once[owner]
+                owner, value = rarest_first(owner[first], value[first], *frequent.value)
+                size = np.where(once, size, 0)
                 place = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
                 length = size - (size * SIMILAR + OF - 1) // OF + 1
-                keep = once[owner] & (place < length[owner])
+                keep = place < length[owner]
                 owner, place = owner[keep], place[keep]
                 columns = [value[keep].view(np.int64), group[owner], size[owner].astype(np.int32), place.astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["ngram", "class", "size", "place"])
@@ -149,7 +162,8 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     # The order decides only how many candidates there are, so the most frequent n-grams are enough to know.
     common = summary.where(F.col("ngram").isNotNull()).groupBy("ngram").agg(F.sum("n").alias("n"))
     top = common.orderBy(F.desc("n"), "ngram").limit(FREQUENT_NGRAMS).toPandas()["ngram"].to_numpy(np.int64)
-    frequent = spark.sparkContext.broadcast(top[::-1].astype(np.uint64))
+    order = np.argsort(top)
+    frequent = spark.sparkContext.broadcast((top[order].view(np.uint64), (len(top) - 1 - order).astype(np.uint64)))
 
     prefixes = texts.select("text").mapInArrow(_prefixes(frequent), "ngram long, class long, size int, place int")
     # Lists of a single class link nothing; most n-grams end here.
@@ -160,31 +174,37 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     classes = members.where("size > 0").groupBy("class").agg(F.min(F.struct("id", "size", "profile")).alias("_c"))
     classes = stored(classes.select("class", "_c.*"), "ngram-classes")
-    met = classes.join(lists.select("class").distinct(), "class", "left_semi")
-    sets = texts.join(met.select("id", "class"), "id").select("class", "text").mapInArrow(_sets, "class long, ngrams array<long>")
-    sets = stored(sets.dropDuplicates(["class"]), "ngram-sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The linked ones among pairs (a, b) of classes."""
         side = lambda x: classes.select(F.col("class").alias(x), F.col("size").alias(f"n{x}"), F.col("profile").alias(f"p{x}"))
         near = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
         least = _shared_least(F.col("na"), F.col("nb"))
-        near = near.where(_apart("pa", "pb") <= F.col("na") + F.col("nb") - 2 * least).select("a", "b", "na", "nb")
+        near = near.where(_apart("pa", "pb") <= F.col("na") + F.col("nb") - 2 * least)
+        near = stored(near.select("a", "b", "na", "nb"), "ngram-candidates")
+        # Only texts with a candidate are read as sets.  While these are few, the other texts need not travel.
+        ids = near.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "id"), "class")
+        ids = stored(ids, "ngram-candidates")
+        ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+        sets = texts.join(ids, "id").select("class", "text").mapInArrow(_sets, "class long, ngrams array<long>")
+        sets = stored(sets, "ngram-sets")
         near = near.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
         shared = F.size(F.array_intersect("sa", "sb"))
-        return near.where(OF * shared >= SIMILAR * (F.col("na") + F.col("nb") - shared)).select("a", "b")
+        return near.where(OF * shared >= SIMILAR * (F.col("na") + F.col("nb") - shared)).select("a", "b").distinct()
 
     def possible(size_a, place_a, size_b, place_b):
         """Length and positional filter, the first set being the smaller one."""
         ahead = F.least(place_a, place_b) + F.least(size_a - place_a, size_b - place_b)
         return (OF * size_a >= SIMILAR * size_b) & (ahead >= _shared_least(size_a, size_b))
 
-    before = lists.select(
-        F.lag("class").over(same).alias("a"),
-        F.col("class").alias("b"),
-        possible(F.lag("size").over(same), F.lag("place").over(same), F.col("size"), F.col("place")).alias("_ok"),
-    )
-    links = stored(verified(before.where("_ok").select("a", "b")), "ngram-links")
+    def earlier(distance):
+        """Each class of a list with the one so many places before it."""
+        one = lambda c: F.lag(c, distance).over(same)
+        fits = possible(one("size"), one("place"), F.col("size"), F.col("place"))
+        return F.when(fits, F.struct(one("class").alias("a"), F.col("class").alias("b")))
+
+    near = lists.select(F.array(*(earlier(d) for d in NEIGHBOURS)).alias("p")).select(F.explode("p").alias("p")).where("p IS NOT NULL")
+    links = stored(verified(near.select("p.*")), "ngram-links")
     groups = connected_components(links)
 
     # Now the pairs across groups.  In each list the largest group is not paired with itself.
