@@ -21,15 +21,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagelens.llm.bytetext import Hashes, Slice, mix, slices, words
-from usagelens.llm.storage import documents, stored
+from usagelens.llm.storage import documents, most_frequent, stored
 from usagelens.operators.components import connected_components
 
 NGRAM_WORDS = 5
 #: Similarity as a fraction, so that sizes are compared in whole numbers.
 SIMILAR, OF = 4, 5
-FREQUENT_NGRAMS = 100_000
+FREQUENT_NGRAMS = 1_000_000
 PROFILE_BINS = 64
 NEIGHBOURS = (1, 2, 3, 5, 8, 13)
+_HELD_NGRAMS = 4_000_000
 BROADCAST_IDS = 1_000_000  # of 16 bytes
 _BITS = np.uint64(51)
 _FACTORS = mix(np.arange(100, 100 + NGRAM_WORDS, dtype=np.uint64)) | np.uint64(1)
@@ -80,23 +81,33 @@ def _classes(owner: np.ndarray, value: np.ndarray, texts: int) -> tuple[np.ndarr
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each text (id, size, class) and one for each n-gram that several texts of a slice share."""
+    """One row for each text (id, size, class, profile) and one for each n-gram that several neighbouring texts share."""
     names = ["id", "size", "class", "profile", "ngram", "n"]
+    held: list[np.ndarray] = []
+
+    def shared() -> pa.RecordBatch:
+        ngram, n = np.unique(np.concatenate(held), return_counts=True)
+        held.clear()
+        ngram, n = ngram[n > 1].view(np.int64), n[n > 1]
+        gone = [pa.nulls(len(n), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.binary())]
+        return pa.RecordBatch.from_arrays([*gone, pa.array(ngram), pa.array(n)], names)
+
     for batch in batches:
         for part in slices(batch.column(1)):
             owner, value = ngrams(part)
             texts = len(part.sizes)
             size, group = _classes(owner, value, texts)
             bins = np.bincount(owner * PROFILE_BINS + (value % np.uint64(PROFILE_BINS)).astype(np.int64), minlength=texts * PROFILE_BINS)
-            profile = bins.astype("<u4").reshape(texts, PROFILE_BINS)
+            profile = np.minimum(bins, 255).astype(np.uint8).reshape(texts, PROFILE_BINS)
             ids = batch.column(0).slice(part.rows.start, texts)
             empty = [pa.nulls(texts, pa.int64())] * 2
             columns = [ids, pa.array(size), pa.array(group), pa.array([x.tobytes() for x in profile], pa.binary()), *empty]
             yield pa.RecordBatch.from_arrays(columns, names)
-            ngram, n = np.unique(value, return_counts=True)
-            ngram, n = ngram[n > 1].view(np.int64), n[n > 1]
-            gone = [pa.nulls(len(n), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.binary())]
-            yield pa.RecordBatch.from_arrays([*gone, pa.array(ngram), pa.array(n)], names)
+            held.append(value)
+            if sum(map(len, held)) > _HELD_NGRAMS:
+                yield shared()
+        if held:
+            yield shared()
 
 
 def _prefixes(frequent):
@@ -135,7 +146,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 @F.arrow_udf("long")
 def _apart(one: pa.Array, other: pa.Array) -> pa.Array:
     """A lower bound of how many n-grams two sets do not share, from their profiles."""
-    table = [np.frombuffer(b"".join(x.to_pylist()), "<u4").reshape(-1, PROFILE_BINS).astype(np.int64) for x in (one, other)]
+    table = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, PROFILE_BINS).astype(np.int64) for x in (one, other)]
     return pa.array(np.abs(table[0] - table[1]).sum(axis=1))
 
 
@@ -160,10 +171,11 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
     members = summary.where(F.col("id").isNotNull())
     # The order decides only how many candidates there are, so the most frequent n-grams are enough to know.
-    common = summary.where(F.col("ngram").isNotNull()).groupBy("ngram").agg(F.sum("n").alias("n"))
-    top = common.orderBy(F.desc("n"), "ngram").limit(FREQUENT_NGRAMS).toPandas()["ngram"].to_numpy(np.int64)
-    order = np.argsort(top)
-    frequent = spark.sparkContext.broadcast((top[order].view(np.uint64), (len(top) - 1 - order).astype(np.uint64)))
+    common = summary.where(F.col("ngram").isNotNull()).groupBy(F.col("ngram").alias("key")).agg(F.sum("n").alias("n"))
+    ngram, n = most_frequent(common, FREQUENT_NGRAMS)
+    rank = np.empty(len(n), np.uint64)
+    rank[np.lexsort((ngram, n))] = np.arange(len(n))
+    frequent = spark.sparkContext.broadcast((ngram, rank))
 
     prefixes = texts.select("text").mapInArrow(_prefixes(frequent), "ngram long, class long, size int, place int")
     # Lists of a single class link nothing; most n-grams end here.
