@@ -9,6 +9,8 @@ A plain word-frequency score is reported beside it as a yardstick.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.bytetext import _LOWER, Hashes, Slice, slices, words
-from usagelens.llm.storage import documents, stored
+from usagelens.llm.storage import documents, most_frequent, stored
 
 ORDER = 5
 TRIE_NODES = 1 << 20
@@ -146,6 +148,20 @@ class ContextTrie:
         return sums[edges[1:]] - sums[edges[:-1]]
 
 
+@dataclass
+class _Model:
+    """What the tasks need to score texts; each process builds the trie once."""
+
+    grams: np.ndarray
+    counts: np.ndarray
+    words: np.ndarray
+    weights: np.ndarray
+
+    @cached_property
+    def trie(self) -> ContextTrie:
+        return ContextTrie(self.grams, self.counts)
+
+
 def _summed(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     sums = np.concatenate([[0], np.cumsum(values)])
     return sums[first[1:]] - sums[first[:-1]]
@@ -170,20 +186,15 @@ def score_texts(rows: DataFrame, training: Column, text: str = "text") -> DataFr
     train_tokens = total + ends
     spread = float(np.log10(train_tokens + known + (ends > 0) + 1))
 
-    def bounded(frame: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        top = frame.orderBy(F.desc("n"), "key").limit(limit).toPandas()
-        key = top["key"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(key)
-        return key[order], top["n"].to_numpy(np.int64)[order]
-
-    nodes = bounded(gathered.where("kind = 1").select("key", "n"), TRIE_NODES)
     # Frequent words are looked up in the tasks.  All others, spread over many keys, are joined with their counts.
-    frequent = bounded(counts, FREQUENT_WORDS)
-    model = spark.sparkContext.broadcast((ContextTrie(*nodes), frequent[0], np.log10(frequent[1] + 1.0)))
+    words_ = most_frequent(counts, FREQUENT_WORDS)
+    nodes = most_frequent(gathered.where("kind = 1").select("key", "n"), TRIE_NODES)
+    model = spark.sparkContext.broadcast(_Model(*nodes, words_[0], np.log10(words_[1] + 1.0)))
+    del nodes
 
     @F.arrow_udf("n_words long, near double, score double, n_near long, rare array<long>")
     def scored(texts: pa.Array) -> pa.Array:
-        trie, common, weights = model.value
+        trie, common, weights = model.value.trie, model.value.words, model.value.weights
         columns: list[list[np.ndarray]] = [[], [], [], [], [], []]
         for part in slices(texts):
             starts, ends_, first = words(part)
