@@ -53,10 +53,13 @@ def missing_copies(existing: DataFrame, batch: DataFrame) -> DataFrame:
     Merging the same batch twice inserts nothing the second time.
     """
     have = existing.select(*record_identity()).groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("_have"))
+    have = have.withColumnsRenamed({k: f"{k}_have" for k in _KEYS})
     want = batch.select("*", *record_identity()).groupBy(*_KEYS).agg(
         F.count(F.lit(1)).alias("_want"), F.first(F.struct(*CONTENT_COLUMNS)).alias("_row")
     )
-    short = want.join(have, _KEYS, "left").withColumn(
+    # NULL equals NULL here: most records have no Renderings.
+    same = [want[k].eqNullSafe(have[f"{k}_have"]) for k in _KEYS]
+    short = want.join(have, same, "left").withColumn(
         "_missing", F.col("_want") - F.coalesce(F.col("_have"), F.lit(0))
     ).where(F.col("_missing") > 0)
     copies = short.select("_row", F.explode(F.sequence(F.lit(1), F.col("_missing"))).alias("_copy"))

@@ -46,9 +46,12 @@ def parse_envelope(records: DataFrame, text: str = "text") -> DataFrame:
     JSON text; ``Timestamp`` becomes the instant with the written offset applied
     (``_ts_text`` keeps the text).  Other top-level keys are dropped.
     """
-    m = F.from_json(F.col(text), "map<string,string>")
+    strict = {"allowSingleQuotes": "false"}
+    m = F.from_json(F.col(text), "map<string,string>", strict)
     parsed = records.withColumn("_parsed", m)
     pm = F.col("_parsed")
+    # The text of a payload does not tell an object from a string that spells one; its JSON type does.
+    typed = envelope_value(F.from_json(F.col(text), "map<string,variant>", strict), "Properties")
     return parsed.select(
         "*",
         envelope_value(pm, "Timestamp").alias("_ts_text"),
@@ -56,6 +59,7 @@ def parse_envelope(records: DataFrame, text: str = "text") -> DataFrame:
         envelope_value(pm, "MessageTemplate").alias("MessageTemplate"),
         envelope_value(pm, "Properties").alias("Properties"),
         envelope_value(pm, "Renderings").alias("Renderings"),
+        F.coalesce(F.schema_of_variant(typed).startswith("OBJECT"), F.lit(False)).alias("_payload_is_object"),
     ).withColumn("Timestamp", F.col("_ts_text").try_cast("timestamp"))
 
 
@@ -79,11 +83,6 @@ def _too_wide() -> Column:
     return out
 
 
-def _payload_is_object() -> Column:
-    p = F.col("Properties")
-    return p.startswith("{") & F.json_object_keys(p).isNotNull()
-
-
 def reject_reason() -> Column:
     """Why a piece cannot become a usage row, or NULL when it can.
 
@@ -99,7 +98,7 @@ def reject_reason() -> Column:
         .when(F.col("_ts_text").isNull(), F.lit("missing Timestamp"))
         .when(F.col("Timestamp").isNull(), F.lit("unreadable Timestamp"))
         .when(F.col("Properties").isNull(), F.lit("Properties missing or null"))
-        .when(~_payload_is_object(), F.lit("Properties is not an object"))
+        .when(~F.col("_payload_is_object"), F.lit("Properties is not an object"))
         .when(_too_wide(), F.lit("value longer than its column"))
     )
 
@@ -139,7 +138,7 @@ def classify_pieces(
     )
     out = parsed.select("*", reason.alias("reason"), outcome.alias("outcome"))
     blanks = ["Level", "MessageTemplate", "Properties", "Renderings", *LIFTED_KEYS]
-    return blank_to_null(out, blanks).drop("_parsed", "_ts_text")
+    return blank_to_null(out, blanks).drop("_parsed", "_ts_text", "_payload_is_object")
 
 
 def usage_rows(classified: DataFrame) -> DataFrame:

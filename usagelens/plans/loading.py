@@ -71,7 +71,7 @@ def load_files(
     staged = store.stage(run_id, chosen)
     picked = files.join(staged.select("file_name"), "file_name", "left_semi")
     classified = classify_pieces(frame_pieces(picked), ignored)
-    store.write_rows(stored_pieces(classified))
+    store.write_rows(stored_pieces(classified), staged)
     if record:
         store.record_files(staged)
     loaded = store.usage_rows(with_source=True).join(

@@ -24,6 +24,7 @@ def saved_query_latest_version(log: DataFrame) -> DataFrame:
     order = F.struct(
         F.col("Version").isNull().alias("v_missing"),
         (-F.col("Version")).alias("v"),
+        F.col("Timestamp").isNull().alias("t_missing"),
         (-F.unix_micros("Timestamp")).alias("t"),
         F.col("Name").alias("n"),
     )

@@ -62,7 +62,9 @@ class UsageStore:
         return self._read(self.ledger_path, LEDGER_DDL)
 
     def stored_rows(self) -> DataFrame | None:
-        return self._read(self.rows_path)
+        """All stored pieces, without the marks that ``write_rows`` leaves for each file."""
+        rows = self._read(self.rows_path)
+        return None if rows is None else rows.where(F.col("piece_no").isNotNull())
 
     def usage_rows(self, with_source: bool = False) -> DataFrame:
         """The stored usage table; ``with_source`` adds the source file name first."""
@@ -86,15 +88,21 @@ class UsageStore:
         rejected = rows.where(F.col("outcome") == "rejected")
         return rejected.select(F.col("source_file").alias("file"), "raw", "reason")
 
-    def write_rows(self, rows: DataFrame) -> None:
-        """Replace the stored partitions of the source files present in ``rows``.
+    def write_rows(self, rows: DataFrame, files: DataFrame) -> None:
+        """Replace everything stored of ``files`` (file_name) by ``rows``, in one write.
 
-        Rows of other files are untouched.  Each task writes the files of the sources it
+        A row without a piece number marks each outcome of each file, so that a file that now
+        yields fewer kinds of rows, or none, leaves no old ones.  Rows of other files are
+        untouched.  Each task writes the files of the sources it
         framed, sorted by template so that Parquet row-group statistics let template
         filters skip data.
         """
+        marks = files.select(
+            F.col("file_name").alias("source_file"), F.explode(F.array(F.lit("loaded"), F.lit("rejected"))).alias("outcome")
+        ).distinct()
         (
-            rows.sortWithinPartitions(*ROW_PARTITIONS, "MessageTemplate")
+            rows.unionByName(marks, allowMissingColumns=True)
+            .sortWithinPartitions(*ROW_PARTITIONS, "MessageTemplate")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*ROW_PARTITIONS)

@@ -63,21 +63,28 @@ HOURLY_DDL = "window_start timestamp, MessageTemplate string, rows bigint"
 
 
 def stream_template_counts_windowed(
-    spark: SparkSession, log_stream: DataFrame, checkpoint: str, output: str, lateness: str = "365 days"
+    spark: SparkSession, log_stream: DataFrame, checkpoint: str, output: str
 ) -> DataFrame:
     """Rows per one-hour UTC window and template, maintained while the log streams in.
 
-    The watermark bounds state; ``lateness`` must cover how late rows can arrive (here a
-    year, so no row is dropped).  The aggregation runs in update mode and each batch's
-    updated windows go to a keyed sink, so the stored table holds exactly one row per window
-    and template, with its final count once the window can no longer change.
+    Each micro-batch is counted by itself and its counts are stored under its number; reading
+    adds them up.  Nothing is kept between batches, so a row counts however late it comes, and
+    a batch that is repeated after a restart replaces its own counts.
     """
-    rows = log_stream.where(F.col("Timestamp").isNotNull()).withWatermark("Timestamp", lateness)
-    counts = rows.groupBy(F.window("Timestamp", "1 hour"), "MessageTemplate").agg(F.count(F.lit(1)).alias("rows"))
-    counts = counts.select(F.col("window.start").alias("window_start"), "MessageTemplate", "rows")
+    hour = F.window("Timestamp", "1 hour")["start"]
+    rows = log_stream.where(F.col("Timestamp").isNotNull()).select(hour.alias("window_start"), "MessageTemplate")
     sink = KeyedBatchSink(spark, output, ["window_start", "MessageTemplate"])
-    _run(counts.writeStream.outputMode("update").foreachBatch(sink.write_batch), checkpoint)
-    return sink.current(HOURLY_DDL)
+    _run(rows.writeStream.foreachBatch(_counted(sink, "rows")), checkpoint)
+    return sink.totals(HOURLY_DDL, "rows")
+
+
+def _counted(sink: KeyedBatchSink, count: str):
+    """Store how often each key of ``sink`` occurs in a micro-batch."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sink.write_batch(batch.groupBy(*sink.keys).agg(F.count(F.lit(1)).alias(count)), batch_id)
+
+    return write
 
 
 ALERT_DDL = "user string, window_start timestamp, attempts bigint"
@@ -89,26 +96,19 @@ def stream_refused_login_alerts(
     checkpoint: str,
     output: str,
     threshold: int = 3,
-    lateness: str = "365 days",
 ) -> DataFrame:
     """Accounts refused at least ``threshold`` times in a ten-minute UTC window.
 
     The refused account is read from the error text as in the unauthorized-login view.
-    Counts per (account, window) are kept in state; an alert row is stored once per
-    account and window, its count updated while the window can still change.
+    Counts per account and window are stored batch by batch and added up when read, so late
+    refusals still count and each account and window gives one alert.
     """
     refused = views.unauthorized_login(log_stream).withColumn("user", user_key("User"))
     refused = refused.where(F.col("user").isNotNull() & F.col("Timestamp").isNotNull())
-    counts = (
-        refused.withWatermark("Timestamp", lateness)
-        .groupBy("user", F.window("Timestamp", "10 minutes"))
-        .agg(F.count(F.lit(1)).alias("attempts"))
-        .where(F.col("attempts") >= threshold)
-        .select("user", F.col("window.start").alias("window_start"), "attempts")
-    )
+    refused = refused.select("user", F.window("Timestamp", "10 minutes")["start"].alias("window_start"))
     sink = KeyedBatchSink(spark, output, ["user", "window_start"])
-    _run(counts.writeStream.outputMode("update").foreachBatch(sink.write_batch), checkpoint)
-    return sink.current(ALERT_DDL)
+    _run(refused.writeStream.foreachBatch(_counted(sink, "attempts")), checkpoint)
+    return sink.totals(ALERT_DDL, "attempts").where(F.col("attempts") >= threshold)
 
 
 def stream_dedupe_records(

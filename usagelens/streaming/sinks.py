@@ -46,3 +46,11 @@ class KeyedBatchSink:
         kept = stored.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest"))
         return kept.drop("batch_id", "_latest")
 
+
+    def totals(self, schema_ddl: str, count: str) -> DataFrame:
+        """For every key, the sum of ``count`` over all batches, each batch having stored its own part."""
+        try:
+            stored = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema_ddl)
+        return stored.groupBy(*self.keys).agg(F.sum(count).cast("long").alias(count))
