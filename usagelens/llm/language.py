@@ -16,6 +16,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from usagelens.llm.bytetext import _LOWER, Slice, slices
 from usagelens.llm.storage import documents
@@ -46,7 +47,7 @@ def _sequences(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     return buckets, np.maximum(part.sizes - 2, 0)
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(ArrayType(DoubleType()))
 def _shares(texts: pa.Array) -> pa.Array:
     """For each text, the share of its three-byte sequences in each bucket."""
     rows = []

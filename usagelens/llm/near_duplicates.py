@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from usagelens.llm.bytetext import Hashes, Slice, mix, slices, words
 from usagelens.llm.storage import documents, most_frequent, stored
@@ -143,7 +144,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.rows.start, len(sets)), sets], ["class", "ngrams"])
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def _apart(one: pa.Array, other: pa.Array) -> pa.Array:
     """A lower bound of how many n-grams two sets do not share, from their profiles."""
     table = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, PROFILE_BINS).astype(np.int64) for x in (one, other)]

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from usagelens.llm.bytetext import Hashes, Slice, slices, words
 from usagelens.llm.storage import documents
@@ -74,7 +75,7 @@ def text_statistics(part: Slice) -> np.ndarray:
     )
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(ArrayType(DoubleType()))
 def _statistics(texts: pa.Array) -> pa.Array:
     rows = [text_statistics(part) for part in slices(texts)]
     flat = np.concatenate(rows) if rows else np.empty((0, 1))
