@@ -8,7 +8,8 @@ suffixes need to be ordered only that far.  They are ordered by most significant
    that occurs once settles them all: nothing repeats there.
 2. The second digit is the whole block of bytes that these neighbouring suffixes span.  Equal
    blocks repeat as a whole, and only the first of each goes on.
-3. Where one run stands in different blocks, the windows themselves are the last digit.
+3. Where one run stands in different blocks, their windows are dealt again by a longer run, and
+   at last by all their bytes.
 
 After each pass only groups with several members go on, as in any radix sort.
 """
@@ -26,7 +27,7 @@ from usagelens.llm.bytetext import Hashes, Slice, slices
 from usagelens.llm.storage import documents, stored
 
 THRESHOLD = 100
-RUN = 24
+RUNS = (24, 80)  # bytes; the last pass takes the whole window
 _DIGITS = "digit long, rest long, id long, place long, known boolean"
 
 
@@ -39,27 +40,43 @@ def _sliding_least(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[: len(x) - (width - done)], x[width - done :]) if width > done else x
 
 
-def blocks(part: Slice, threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Group the windows of each text by their run: hash of the run, hash of the block, text, first window, how many."""
-    size = len(part.data)
-    if size < threshold:
-        return (np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),) * 3
-    hashes = Hashes(part.data)
-    run = hashes.running(RUN)
-    bits = np.uint64(max(size.bit_length(), 1))
-    numbered = ((run >> bits) << bits) | np.arange(len(run), dtype=np.uint64)
-    anchor = (_sliding_least(numbered, threshold - RUN + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    windows = np.maximum(part.sizes - threshold + 1, 0)
-    owner = np.repeat(np.arange(len(windows)), windows)
-    place = np.arange(len(owner)) + np.repeat(part.offsets[:-1] - (np.cumsum(windows) - windows), windows)
+def blocks(part: Slice, threshold: int, run: int, owner: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Group neighbouring windows by their run: hash of the run, hash of the block, text, first window, how many.
+
+    ``place`` are the windows' starts in the slice, in ascending order, and ``owner`` their texts.
+    """
     if not len(place):
         return (np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),) * 3
-    anchor = anchor[place]
-    first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+    runs = Hashes(part.data).running(run)
+    bits = np.uint64(max(len(part.data).bit_length(), 1))
+    numbered = ((runs >> bits) << bits) | np.arange(len(runs), dtype=np.uint64)
+    anchor = (_sliding_least(numbered, threshold - run + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)[place]
+    first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (place[1:] != place[:-1] + 1)]))
     count = np.diff(np.append(first, len(place)))
     low, anchor, owner = place[first], anchor[first], owner[first]
-    block = hashes.of(low, low + count + threshold - 1) + (anchor - low).astype(np.uint64)
-    return run[anchor], block, owner, low - part.offsets[owner], count
+    block = Hashes(part.data, seed=1).of(low, low + count + threshold - 1) + (anchor - low).astype(np.uint64)
+    return runs[anchor], block, owner, low - part.offsets[owner], count
+
+
+def _all_windows(part: Slice, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    windows = np.maximum(part.sizes - threshold + 1, 0)
+    owner = np.repeat(np.arange(len(windows)), windows)
+    return owner, np.arange(len(owner)) + np.repeat(part.offsets[:-1] - (np.cumsum(windows) - windows), windows)
+
+
+def _marked_windows(part: Slice, threshold: int, marks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of the marked blocks, as far as the text has them."""
+    here = marks.slice(part.rows.start, part.rows.stop - part.rows.start)
+    owner = np.repeat(np.arange(len(here)), here.value_lengths().fill_null(0).to_numpy())
+    mark = here.flatten().to_numpy()
+    count = mark & 255
+    owner = np.repeat(owner, count)
+    place = np.repeat(mark >> 8, count) + np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    fits = place <= part.sizes[owner] - threshold
+    owner = owner[fits]
+    place = part.offsets[owner] + place[fits]
+    order = np.argsort(place, kind="stable")
+    return owner[order], place[order]
 
 
 def _combined(digit, rest, ids, place) -> pa.RecordBatch:
@@ -75,13 +92,19 @@ def _combined(digit, rest, ids, place) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, ["digit", "rest", "id", "place", "known"])
 
 
-def _block_rows(threshold: int):
+def _block_rows(threshold: int, run: int, text: str):
+    """Rows of the next pass from the columns _id and ``text``: of all windows or, with a column _marks, of the marked ones."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for part in slices(batch.column(1)):
-                run, block, owner, low, count = blocks(part, threshold)
-                yield _combined(run, block, ids[part.rows][owner], (low << 8) | count)
+            ids = batch.column("_id").to_numpy()
+            marks = batch.column("_marks") if "_marks" in batch.schema.names else None
+            for part in slices(batch.column(text)):
+                if len(part.data) < threshold:
+                    continue
+                windows = _all_windows(part, threshold) if marks is None else _marked_windows(part, threshold, marks)
+                digit, block, owner, low, count = blocks(part, threshold, run, *windows)
+                yield _combined(digit, block, ids[part.rows][owner], (low << 8) | count)
 
     return rows
 
@@ -129,37 +152,14 @@ def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(out_id), pa.array(out_place), pa.array(out_again)], ["id", "place", "again"])
 
 
-def _window_rows(threshold: int):
-    """The windows of the blocks that need another pass."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, marks = batch.column(0).to_numpy(), batch.column(2)
-            for part in slices(batch.column(1)):
-                here = marks.slice(part.rows.start, part.rows.stop - part.rows.start)
-                owner = np.repeat(np.arange(len(here)), here.value_lengths().to_numpy())
-                mark = here.flatten().to_numpy()
-                count = mark & 255
-                owner = np.repeat(owner, count)
-                place = np.repeat(mark >> 8, count) + np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-                at = part.offsets[owner] + place
-                one, two = Hashes(part.data).of(at, at + threshold), Hashes(part.data, seed=1).of(at, at + threshold)
-                yield _combined(one, two, ids[part.rows][owner], (place << 8) | 1)
-
-    return rows
-
-
 def _cut(threshold: int):
     @F.arrow_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
         kept, removed, spans = [], [], []
         for part in slices(texts):
-            here = marks.slice(part.rows.start, part.rows.stop - part.rows.start)
-            owner = np.repeat(np.arange(len(here)), here.value_lengths().fill_null(0).to_numpy())
-            mark = here.flatten().to_numpy()
-            start = part.offsets[owner] + (mark >> 8)
+            start = _marked_windows(part, threshold, marks)[1]
             change = np.bincount(start, minlength=len(part.data) + 1)
-            change -= np.bincount(start + (mark & 255) + threshold - 1, minlength=len(part.data) + 1)
+            change -= np.bincount(start + threshold, minlength=len(part.data) + 1)
             covered = np.cumsum(change)[:-1] > 0
             opens = covered.copy()
             opens[1:] &= ~covered[:-1]
@@ -186,24 +186,30 @@ def without_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", th
     an empty one.  A row without a key stays whole and convicts no other.  Rows that share a key
     are one document: what is found for it is cut from each of them.
     """
-    if not RUN < threshold < 256 + RUN:
-        raise ValueError(f"threshold must be above {RUN} and below {256 + RUN}")
+    if not RUNS[-1] < threshold < 256 + RUNS[0]:
+        raise ValueError(f"threshold must be above {RUNS[-1]} and below {256 + RUNS[0]}")
     kept = rows.drop("kept", "n_removed", "n_spans")
-    texts = rows.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    texts = kept.where(F.col(key).isNotNull()).withColumn("_id", F.col(key).cast("long"))
 
     def settled(digits: DataFrame) -> DataFrame:
         dealt = digits.repartition("digit").sortWithinPartitions("digit", "rest", "id", "place")
         return dealt.mapInArrow(_settled, "id long, place long, again boolean")
 
-    first = stored(settled(texts.mapInArrow(_block_rows(threshold), _DIGITS)), "repeated-blocks")
-    open_ = first.where("again").groupBy("id").agg(F.collect_list("place").alias("marks"))
-    windows = texts.join(open_, "id").select("id", "text", "marks").mapInArrow(_window_rows(threshold), _DIGITS)
-    second = settled(windows).where(~F.col("again"))
-    marks = first.where(~F.col("again")).unionByName(second).groupBy("id").agg(F.collect_list("place").alias("_marks"))
-    marked = kept.join(marks.withColumnRenamed("id", "_id"), F.col(key) == F.col("_id"), "left")
+    def marks(found: DataFrame) -> DataFrame:
+        return found.groupBy(F.col("id").alias("_id")).agg(F.collect_list("place").alias("_marks"))
+
+    found = stored(settled(texts.select("_id", text).mapInArrow(_block_rows(threshold, RUNS[0], text), _DIGITS)), "repeated-blocks")
+    repeated = found.where(~F.col("again"))
+    # All columns travel in each of these joins, so that Spark exchanges the texts once for all of them.
+    dealt = texts.repartition("_id")
+    for run in (*RUNS[1:], threshold):
+        found = settled(dealt.join(marks(found.where("again")), "_id").mapInArrow(_block_rows(threshold, run, text), _DIGITS))
+        repeated = repeated.unionByName(found.where(~F.col("again")))
     none = F.array().cast("array<long>")
-    cut = _cut(threshold)(F.coalesce(text, F.lit("")), F.coalesce("_marks", none))
-    return marked.withColumn("_cut", cut).select(*kept.columns, "_cut.kept", "_cut.n_removed", "_cut.n_spans")
+    cut = dealt.join(marks(repeated), "_id", "left").withColumn("_cut", _cut(threshold)(text, F.coalesce("_marks", none)))
+    cut = cut.select(*kept.columns, "_cut.kept", "_cut.n_removed", "_cut.n_spans")
+    whole = kept.where(F.col(key).isNull()).withColumn("kept", F.coalesce(text, F.lit("")).cast("binary"))
+    return cut.unionByName(whole.withColumns({"n_removed": F.lit(0).cast("long"), "n_spans": F.lit(0).cast("long")}))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
