@@ -30,6 +30,8 @@ NGRAM_WORDS = 5
 SIMILAR, OF = 4, 5
 FREQUENT_NGRAMS = 1_000_000
 PROFILE_BINS = 64
+#: Parities of how many n-grams of a set fall to each of 256 numbers, as four long columns.
+PARITIES = ["p0", "p1", "p2", "p3"]
 NEIGHBOURS = (1, 2, 3, 5, 8, 13)
 _HELD_NGRAMS = 4_000_000
 BROADCAST_IDS = 1_000_000  # of 16 bytes
@@ -81,16 +83,23 @@ def _classes(owner: np.ndarray, value: np.ndarray, texts: int) -> tuple[np.ndarr
     return size, mix(sums[edges[1:]] - sums[edges[:-1]] + size.astype(np.uint64)).view(np.int64)
 
 
+def _parities(owner: np.ndarray, value: np.ndarray, texts: int) -> np.ndarray:
+    """A row of four numbers for each text.  Each n-gram that two sets do not share flips one bit between them."""
+    bits = 64 * len(PARITIES)
+    counts = np.bincount(owner * bits + ((value >> np.uint64(8)) % np.uint64(bits)).astype(np.int64), minlength=texts * bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(texts, len(PARITIES))
+
+
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each text (id, size, class, profile) and one for each n-gram that several neighbouring texts share."""
-    names = ["id", "size", "class", "profile", "ngram", "n"]
+    names = ["id", "size", "class", "profile", *PARITIES, "ngram", "n"]
     held: list[np.ndarray] = []
 
     def shared() -> pa.RecordBatch:
         ngram, n = np.unique(np.concatenate(held), return_counts=True)
         held.clear()
         ngram, n = ngram[n > 1].view(np.int64), n[n > 1]
-        gone = [pa.nulls(len(n), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.binary())]
+        gone = [pa.nulls(len(n), kind) for kind in (*[pa.int64()] * 3, pa.binary(), *[pa.int64()] * len(PARITIES))]
         return pa.RecordBatch.from_arrays([*gone, pa.array(ngram), pa.array(n)], names)
 
     for batch in batches:
@@ -100,9 +109,11 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size, group = _classes(owner, value, texts)
             bins = np.bincount(owner * PROFILE_BINS + (value % np.uint64(PROFILE_BINS)).astype(np.int64), minlength=texts * PROFILE_BINS)
             profile = np.minimum(bins, 255).astype(np.uint8).reshape(texts, PROFILE_BINS)
+            parities = [pa.array(np.ascontiguousarray(x)) for x in _parities(owner, value, texts).T]
             ids = batch.column(0).slice(part.rows.start, texts)
             empty = [pa.nulls(texts, pa.int64())] * 2
-            columns = [ids, pa.array(size), pa.array(group), pa.array([x.tobytes() for x in profile], pa.binary()), *empty]
+            profiles = pa.array([x.tobytes() for x in profile], pa.binary())
+            columns = [ids, pa.array(size), pa.array(group), profiles, *parities, *empty]
             yield pa.RecordBatch.from_arrays(columns, names)
             held.append(value)
             if sum(map(len, held)) > _HELD_NGRAMS:
@@ -168,7 +179,11 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     spark = rows.sparkSession
     texts = rows.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     summary = stored(
-        texts.mapInArrow(_summaries, "id long, size long, class long, profile binary, ngram long, n long"), "ngram-summaries"
+        texts.mapInArrow(
+            _summaries,
+            f"id long, size long, class long, profile binary, {', '.join(f'{p} long' for p in PARITIES)}, ngram long, n long",
+        ),
+        "ngram-summaries",
     )
     members = summary.where(F.col("id").isNotNull())
     # The order decides only how many candidates there are, so the most frequent n-grams are enough to know.
@@ -185,7 +200,7 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     lists = lists.where((F.col("_before") != F.col("class")) | (F.col("_after") != F.col("class")))
     lists = stored(lists.drop("_before", "_after").distinct(), "ngram-lists")
 
-    classes = members.where("size > 0").groupBy("class").agg(F.min(F.struct("id", "size", "profile")).alias("_c"))
+    classes = members.where("size > 0").groupBy("class").agg(F.min(F.struct("id", "size", "profile", *PARITIES)).alias("_c"))
     classes = stored(classes.select("class", "_c.*"), "ngram-classes")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -221,17 +236,27 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     groups = connected_components(links)
 
     # Now the pairs across groups.  In each list the largest group is not paired with itself.
-    grouped = lists.join(groups.toDF("class", "group"), "class", "left").withColumn("group", F.coalesce("group", "class"))
-    grouped = stored(grouped, "ngram-lists")
-    sizes = grouped.groupBy("ngram", "group").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("ngram").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups"))
-    mixed = stored(grouped.join(largest.where("groups > 1"), "ngram"), "ngram-lists")
+    named = classes.select("class", *PARITIES).join(groups.toDF("class", "group"), "class", "left")
+    grouped = lists.join(named.withColumn("group", F.coalesce("group", "class")), "class")
+    in_list = Window.partitionBy("ngram")
+    grouped = grouped.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("ngram", "group")))
+    grouped = grouped.withColumns(
+        {
+            "largest": F.max(F.struct("_n", "group")).over(in_list)["group"],
+            "_mixed": F.min("group").over(in_list) != F.max("group").over(in_list),
+        }
+    )
+    mixed = stored(grouped.where("_mixed").drop("_n", "_mixed"), "ngram-lists")
     x, y = mixed.where(F.col("group") != F.col("largest")).alias("x"), mixed.alias("y")
+    # The suffix filter: sets that differ in more n-grams than similar ones may are no candidates.
+    flipped = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITIES), F.lit(0))
+    total = F.col("x.size") + F.col("y.size")
     smaller = F.col("x.size") <= F.col("y.size")
     across = x.join(
         y,
         (F.col("x.ngram") == F.col("y.ngram"))
         & (F.col("x.group") != F.col("y.group"))
+        & (flipped <= total - 2 * _shared_least(F.col("x.size"), F.col("y.size")))
         & F.when(smaller, possible(F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place"))).otherwise(
             possible(F.col("y.size"), F.col("y.place"), F.col("x.size"), F.col("x.place"))
         ),
