@@ -186,3 +186,15 @@ def test_empty_tables_give_empty_results(spark):
         assert result.count() == 0
     assert language.fit_language(none) is None
     assert quality.fit_quality(none, spark.createDataFrame([], "doc_id long, quality int")) is None
+
+
+def test_profiles_never_overstate_how_far_sets_are_apart():
+    draw = np.random.default_rng(5)
+    universe = draw.integers(0, 1 << 51, 6000, dtype=np.uint64)
+    for small, large in ((3, 5000), (900, 1000), (4000, 4000), (0, 40)):
+        sets = [np.unique(draw.choice(universe, n)) for n in (small, large)]
+        owner = np.repeat([0, 1], [len(s) for s in sets])
+        profile = near_duplicates._profiles(owner, np.concatenate(sets), np.array([len(s) for s in sets]))
+        counts = [np.frombuffer(p.as_buffer(), np.uint8).astype(int) for p in profile]
+        folded = [c.reshape(-1, min(map(len, counts))).sum(axis=0) for c in counts]
+        assert np.abs(folded[0] - folded[1]).sum() <= len(np.setxor1d(*sets))

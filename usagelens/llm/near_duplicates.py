@@ -29,7 +29,9 @@ NGRAM_WORDS = 5
 #: Similarity as a fraction, so that sizes are compared in whole numbers.
 SIMILAR, OF = 4, 5
 FREQUENT_NGRAMS = 1_000_000
-PROFILE_BINS = 64
+#: A profile counts the n-grams of a set in a power of two of bins, this many at least and more for larger sets.
+LEAST_BINS = 64
+NGRAMS_PER_BIN = 2
 #: Parities of how many n-grams of a set fall to each of 256 numbers, as four long columns.
 PARITIES = ["p0", "p1", "p2", "p3"]
 NEIGHBOURS = (1, 2, 3, 5, 8, 13)
@@ -90,6 +92,15 @@ def _parities(owner: np.ndarray, value: np.ndarray, texts: int) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(texts, len(PARITIES))
 
 
+def _profiles(owner: np.ndarray, value: np.ndarray, size: np.ndarray) -> pa.Array:
+    """The profile of each text's set: how many n-grams fall to each bin, as bytes."""
+    bins = np.maximum(LEAST_BINS, 1 << np.ceil(np.log2(np.maximum(size / NGRAMS_PER_BIN, 1))).astype(np.int64))
+    edges = np.concatenate([[0], np.cumsum(bins)])
+    place = edges[owner] + (value.astype(np.int64) & (bins[owner] - 1))
+    counts = np.minimum(np.bincount(place, minlength=edges[-1]), 255).astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(counts)])
+
+
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each text (id, size, class, profile) and one for each n-gram that several neighbouring texts share."""
     names = ["id", "size", "class", "profile", *PARITIES, "ngram", "n"]
@@ -107,13 +118,10 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner, value = ngrams(part)
             texts = len(part.sizes)
             size, group = _classes(owner, value, texts)
-            bins = np.bincount(owner * PROFILE_BINS + (value % np.uint64(PROFILE_BINS)).astype(np.int64), minlength=texts * PROFILE_BINS)
-            profile = np.minimum(bins, 255).astype(np.uint8).reshape(texts, PROFILE_BINS)
             parities = [pa.array(np.ascontiguousarray(x)) for x in _parities(owner, value, texts).T]
             ids = batch.column(0).slice(part.rows.start, texts)
             empty = [pa.nulls(texts, pa.int64())] * 2
-            profiles = pa.array([x.tobytes() for x in profile], pa.binary())
-            columns = [ids, pa.array(size), pa.array(group), profiles, *parities, *empty]
+            columns = [ids, pa.array(size), pa.array(group), _profiles(owner, value, size), *parities, *empty]
             yield pa.RecordBatch.from_arrays(columns, names)
             held.append(value)
             if sum(map(len, held)) > _HELD_NGRAMS:
@@ -157,9 +165,17 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @F.arrow_udf(LongType())
 def _apart(one: pa.Array, other: pa.Array) -> pa.Array:
-    """A lower bound of how many n-grams two sets do not share, from their profiles."""
-    table = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, PROFILE_BINS).astype(np.int64) for x in (one, other)]
-    return pa.array(np.abs(table[0] - table[1]).sum(axis=1))
+    """A lower bound of how many n-grams two sets do not share, from their profiles.
+
+    The finer of two profiles is folded to the bins of the coarser one.
+    """
+    apart = np.empty(len(one), np.int64)
+    for i, pair in enumerate(zip(one, other, strict=True)):
+        counts = [np.frombuffer(x.as_buffer(), np.uint8).astype(np.int64) for x in pair]
+        bins = min(map(len, counts))
+        x, y = (c.reshape(-1, bins).sum(axis=0) for c in counts)
+        apart[i] = np.abs(x - y).sum()
+    return pa.array(apart)
 
 
 def _shared_least(a, b):
@@ -203,13 +219,16 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     classes = members.where("size > 0").groupBy("class").agg(F.min(F.struct("id", "size", "profile", *PARITIES)).alias("_c"))
     classes = stored(classes.select("class", "_c.*"), "ngram-classes")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The linked ones among pairs (a, b) of classes."""
+    def candidates(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) of classes whose profiles allow a link, once each."""
         side = lambda x: classes.select(F.col("class").alias(x), F.col("size").alias(f"n{x}"), F.col("profile").alias(f"p{x}"))
         near = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
         least = _shared_least(F.col("na"), F.col("nb"))
         near = near.where(_apart("pa", "pb") <= F.col("na") + F.col("nb") - 2 * least)
-        near = stored(near.select("a", "b", "na", "nb"), "ngram-candidates")
+        return stored(near.select("a", "b", "na", "nb"), "ngram-candidates")
+
+    def verified(near: DataFrame) -> DataFrame:
+        """The linked ones among candidates."""
         # Only texts with a candidate are read as sets.  While these are few, the other texts need not travel.
         ids = near.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "id"), "class")
         ids = stored(ids, "ngram-candidates")
@@ -218,7 +237,7 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
         sets = stored(sets, "ngram-sets")
         near = near.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
         shared = F.size(F.array_intersect("sa", "sb"))
-        return near.where(OF * shared >= SIMILAR * (F.col("na") + F.col("nb") - shared)).select("a", "b").distinct()
+        return near.where(OF * shared >= SIMILAR * (F.col("na") + F.col("nb") - shared)).select("a", "b")
 
     def possible(size_a, place_a, size_b, place_b):
         """Length and positional filter, the first set being the smaller one."""
@@ -229,13 +248,14 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
         """Each class of a list with the one so many places before it."""
         one = lambda c: F.lag(c, distance).over(same)
         fits = possible(one("size"), one("place"), F.col("size"), F.col("place"))
-        return F.when(fits, F.struct(one("class").alias("a"), F.col("class").alias("b")))
+        return F.when(fits, F.struct(F.least(one("class"), "class").alias("a"), F.greatest(one("class"), "class").alias("b")))
 
     near = lists.select(F.array(*(earlier(d) for d in NEIGHBOURS)).alias("p")).select(F.explode("p").alias("p")).where("p IS NOT NULL")
-    links = stored(verified(near.select("p.*")), "ngram-links")
+    neighbours = candidates(near.select("p.*"))
+    links = stored(verified(neighbours), "ngram-links")
     groups = connected_components(links)
 
-    # Now the pairs across groups.  In each list the largest group is not paired with itself.
+    # Now the pairs across groups that are not verified yet.  In each list the largest group is not paired with itself.
     named = classes.select("class", *PARITIES).join(groups.toDF("class", "group"), "class", "left")
     grouped = lists.join(named.withColumn("group", F.coalesce("group", "class")), "class")
     in_list = Window.partitionBy("ngram")
@@ -261,7 +281,8 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
             possible(F.col("y.size"), F.col("y.place"), F.col("x.size"), F.col("x.place"))
         ),
     ).select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"))
-    groups = connected_components(links.unionByName(verified(across)))
+    across = across.distinct().join(neighbours, ["a", "b"], "left_anti")
+    groups = connected_components(links.unionByName(verified(candidates(across))))
 
     grouped = members.select("id", "size", F.when(F.col("size") > 0, F.col("class")).alias("class"))
     grouped = grouped.join(groups.toDF("class", "group"), "class", "left").withColumn("group", F.coalesce("group", "class"))
