@@ -198,3 +198,14 @@ def test_profiles_never_overstate_how_far_sets_are_apart():
         counts = [np.frombuffer(p.as_buffer(), np.uint8).astype(int) for p in profile]
         folded = [c.reshape(-1, min(map(len, counts))).sum(axis=0) for c in counts]
         assert np.abs(folded[0] - folded[1]).sum() <= len(np.setxor1d(*sets))
+
+
+def test_a_machine_separates_what_can_be_separated():
+    draw = np.random.default_rng(6)
+    features = draw.random((80, 12))
+    label = np.where(features[:, 3] > features[:, 7], 1.0, -1.0)
+    features[:, 3] += 0.3 * label
+    weights, bias = language.separate(features, label)
+    assert (np.sign(features @ weights + bias) == label).all()
+    same, _ = language.separate(np.ones((4, 3)), np.array([1.0, -1.0, 1.0, -1.0]))
+    assert np.isfinite(same).all()

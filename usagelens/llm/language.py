@@ -12,17 +12,18 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, FloatType
 
 from usagelens.llm.bytetext import _LOWER, Slice, slices
-from usagelens.llm.storage import documents
+from usagelens.llm.storage import documents, stored
 
 BUCKETS = 1024
 ROWS_PER_LANGUAGE = 2000
+HASHES = 1 << 32
+REGULARISATION = 0.1
+NEWTON_STEPS = 30
 UNDETERMINED = "und"
 
 # Language codes by family; a language not named here is a family of its own.
@@ -47,7 +48,7 @@ def _sequences(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     return buckets, np.maximum(part.sizes - 2, 0)
 
 
-@F.arrow_udf(ArrayType(DoubleType()))
+@F.arrow_udf(ArrayType(FloatType()))
 def _shares(texts: pa.Array) -> pa.Array:
     """For each text, the share of its three-byte sequences in each bucket."""
     rows = []
@@ -58,7 +59,36 @@ def _shares(texts: pa.Array) -> pa.Array:
         rows.append(table.reshape(len(count), -1)[:, :BUCKETS] / np.maximum(count, 1)[:, None])
     flat = np.concatenate(rows) if rows else np.empty((0, BUCKETS))
     offsets = np.arange(len(flat) + 1, dtype=np.int32) * BUCKETS
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.ravel()))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.ravel().astype(np.float32)))
+
+
+def separate(features: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias of the linear support vector machine between rows of label 1 and -1.
+
+    The loss is the squared hinge, so each Newton step is a least-squares fit of the rows within
+    the margin; the fit is found once these rows stay the same.
+    """
+    mean, spread = features.mean(axis=0), features.std(axis=0) + 1e-6
+    x = np.column_stack([(features - mean) / spread, np.ones(len(features))])
+    ridge = np.full(x.shape[1], REGULARISATION * len(x))
+    ridge[-1] = 1e-6
+    weights, inside = np.zeros(x.shape[1]), np.ones(len(x), bool)
+    for _ in range(NEWTON_STEPS):
+        near = x[inside]
+        weights = np.linalg.solve(near.T @ near + np.diag(ridge), near.T @ label[inside])
+        now = label * (x @ weights) < 1
+        if (now == inside).all():
+            break
+        inside = now
+    scaled = weights[:-1] / spread
+    return scaled, float(weights[-1] - mean @ scaled)
+
+
+def _machine(rows: pa.Table) -> pa.Table:
+    """The machine of one pair, from its sample of (one, other, label, features)."""
+    features = rows["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, BUCKETS)
+    weights, bias = separate(features.astype(np.float64), rows["label"].to_numpy())
+    return pa.table({"one": rows["one"][:1], "other": rows["other"][:1], "weights": [weights], "bias": [bias]})
 
 
 @dataclass
@@ -106,31 +136,32 @@ def fit_language(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) ->
     teach nothing.  Without any other row there is no model.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("_n", F.row_number().over(by_hash))
-    chosen = chosen.where(F.col("_n") <= rows_per_language).select("doc_id", "lang")
-    training = usable.drop("lang").join(F.broadcast(chosen), "doc_id")
-    training = training.select(F.col("lang"), array_to_vector(_shares("text")).alias("features")).repartition(4).cache()
-    try:
-        codes = sorted(r["lang"] for r in training.select("lang").distinct().collect())
-        if not codes:
-            return None
-        languages: dict[str, list[str]] = {}
-        for code in codes:
-            languages.setdefault(_FAMILY.get(code, f"other-{code}"), []).append(code)
-        model = LanguageModel(languages)
-        levels = [({f: codes for f, codes in languages.items()})]
-        levels += [{code: [code] for code in codes} for codes in languages.values()]
-        for level in levels:
-            for a, b in combinations(level, 2):
-                pair = training.where(F.col("lang").isin(*level[a], *level[b])).select(
-                    "features", F.col("lang").isin(*level[b]).cast("double").alias("label")
-                )
-                machine = LinearSVC(maxIter=25, regParam=0.01).fit(pair)
-                model.machines[a, b] = (machine.coefficients.toArray(), float(machine.intercept))
-        return model
-    finally:
-        training.unpersist()
+    # About twice as many as wanted are taken by their hash first, so a common language is not ranked whole in one task.
+    labelled = usable.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(HASHES)).alias("_hash"))
+    share = F.lit(2 * rows_per_language * HASHES) / F.count(F.lit(1))
+    shares = labelled.groupBy("lang").agg(share.alias("_below"))  # a row for each language
+    likely = labelled.join(F.broadcast(shares), "lang").where("_hash < _below")
+    by_hash = Window.partitionBy("lang").orderBy("_hash", "doc_id")
+    chosen = likely.withColumn("_n", F.row_number().over(by_hash))
+    chosen = stored(chosen.where(F.col("_n") <= rows_per_language).select("doc_id", "lang"), "language-sample")
+    codes = sorted(r["lang"] for r in chosen.select("lang").distinct().collect())
+    if not codes:
+        return None
+    languages: dict[str, list[str]] = {}
+    for code in codes:
+        languages.setdefault(_FAMILY.get(code, f"other-{code}"), []).append(code)
+    model = LanguageModel(languages)
+    sides = []  # which languages stand on which side of each pair
+    for level in (languages, *({code: [code] for code in family} for family in languages.values())):
+        for one, other in combinations(level, 2):
+            sides += [(code, one, other, -1.0) for code in level[one]] + [(code, one, other, 1.0) for code in level[other]]
+    if sides:
+        pairs = docs.sparkSession.createDataFrame(sides, "lang string, one string, other string, label double")
+        training = usable.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", _shares("text").alias("features"))
+        samples = training.join(F.broadcast(pairs), "lang").drop("lang").groupBy("one", "other")
+        for row in samples.applyInArrow(_machine, "one string, other string, weights array<double>, bias double").collect():
+            model.machines[row["one"], row["other"]] = (np.array(row["weights"]), row["bias"])
+    return model
 
 
 def language_of(model: LanguageModel | None, text: Column | str) -> Column:
