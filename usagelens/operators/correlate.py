@@ -25,11 +25,6 @@ def events_of(log: DataFrame, template: str, *columns: str) -> DataFrame:
     return rows.select(*columns) if columns else rows
 
 
-def context_of(log: DataFrame, template: str) -> DataFrame:
-    """Start rows of one event type with a RequestId, with the view context columns."""
-    return events_of(log, template).where(F.col("RequestId").isNotNull())
-
-
 def correlate_requests(
     start: DataFrame,
     required: Sequence[DataFrame] = (),

@@ -146,12 +146,6 @@ def usage_rows(classified: DataFrame) -> DataFrame:
     return conform_usage_log(classified.where(F.col("outcome") == LOADED))
 
 
-def reject_rows(classified: DataFrame) -> DataFrame:
-    """The rejects of classified pieces as (file, raw, reason)."""
-    rejected = classified.where(F.col("outcome") == REJECTED)
-    return rejected.select(F.col("file_name").alias("file"), F.col("text").alias("raw"), "reason")
-
-
 def ingest_records(records: DataFrame, ignored: Sequence[str] = DEFAULT_IGNORED_TEMPLATES) -> DataFrame:
     """Usage rows from a frame of record texts (``file_name``, ``record``), rejects dropped.
 

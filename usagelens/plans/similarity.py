@@ -10,25 +10,12 @@ computed exactly from the two shingle-hash sets, so no pair below the threshold
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.functions import trim_space
 from usagelens.plans import views
-
-
-def shingles(text: Column, width: int = 5) -> Column:
-    """Runs of ``width`` consecutive words (white-space separated, case kept).
-
-    A statement shorter than ``width`` words is one shingle; a blank one has none.
-    """
-    words = F.split(trim_space(text), r"(?U)\s+")
-    n = F.size(words)
-    runs = F.transform(
-        F.sequence(F.lit(0), F.greatest(n - width, F.lit(0))),
-        lambda i: F.array_join(F.slice(words, i + 1, width), " "),
-    )
-    return F.when(trim_space(text) == "", F.array().cast("array<string>")).otherwise(runs)
+from usagelens.session import stored
 
 
 def shingle_hashes(statements: DataFrame, text: str = "SqlStatement", width: int = 5) -> DataFrame:
@@ -65,18 +52,18 @@ def minhash_buckets(hashes: DataFrame, bands: int, rows_per_band: int) -> DataFr
 
 
 def near_duplicate_sql_statements(
-    log: DataFrame, threshold: float = 0.7, bands: int = 20, rows_per_band: int = 10
+    log: DataFrame, threshold: float = 0.7, bands: int = 14, rows_per_band: int = 8
 ) -> DataFrame:
     """Pairs of distinct cohort SQL statements with shingle Jaccard similarity >= threshold.
 
-    With 20 bands of 10 hashes a pair at similarity 0.9 becomes a candidate with
-    probability above 0.9999, one at 0.8 with about 0.9 and one at 0.5 with about 0.02;
+    With 14 bands of 8 hashes a pair at similarity 0.9 becomes a candidate with
+    probability above 0.999, one at 0.8 with about 0.92 and one at 0.5 with about 0.05;
     candidates are verified exactly, so reported similarities are exact (up to 64-bit
     hash collisions).  Statements are deduplicated by text first and identified by the
     SHA-256 of their text.
     """
     statements = views.count_query(log).where(F.col("SqlStatement").isNotNull()).select("SqlStatement").distinct()
-    hashes = shingle_hashes(statements).cache()
+    hashes = stored(shingle_hashes(statements), "statement-shingles")
     buckets = minhash_buckets(hashes, bands, rows_per_band)
     a = buckets.select(F.col("id").alias("statement_a"), "band", "bucket")
     b = buckets.select(F.col("id").alias("statement_b"), "band", "bucket")

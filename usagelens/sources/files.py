@@ -75,11 +75,6 @@ def select_new_files(files: DataFrame, ledger: DataFrame, staged: DataFrame | No
     return out
 
 
-def redelivered_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Files of the directory that the ledger already lists (delivered again)."""
-    return files.join(ledger.select("file_name").distinct(), "file_name", "left_semi")
-
-
 def select_files_to_load(files: DataFrame, ledger: DataFrame, today: str) -> DataFrame:
     """Closed, correctly named and not yet processed files, as (path, file_name, ...)."""
     return select_new_files(skip_current_day(with_log_suffix(files), today), ledger)

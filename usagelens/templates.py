@@ -5,9 +5,6 @@ fixes the shape of the record's payload.  The values must match the application'
 character for character.
 """
 
-# Product name as it appears in refusal messages and query URNs.
-APP_NAME = "Birch"
-
 # Cohort count request: start, compile, completion, failure.
 COUNT_START = "FullCount starting. DTO:{@DTO}"
 COUNT_COMPILE = "CTE SqlStatement:{Sql}"
