@@ -109,6 +109,20 @@ def test_base_score_equals_word_counts_and_the_trie_is_a_distribution(docs, corp
         assert (10 ** trie.costs(following)).sum() == pytest.approx(1)
 
 
+def test_score_counts_every_byte_sequence_however_few_are_looked_up_in_the_tasks(docs, corpus, monkeypatch):
+    def grams(text):
+        raw = bytes(5) + (text or "").encode().lower() + bytes(1)
+        return np.array([int.from_bytes(raw[i : i + 6], "big") for i in range(len(raw) - 5)], np.uint64)
+
+    trie = likelihood.ContextTrie(*np.unique(np.concatenate([grams(t) for k, t, *_ in corpus if k % 2]), return_counts=True))
+    expected = {k: trie.costs(grams(t)).sum() for k, t, *_ in corpus}
+    monkeypatch.setattr(likelihood, "_GROUPED_ENTRIES", 50)
+    for name in ("TRIE_NODES", "FREQUENT_GRAMS"):
+        monkeypatch.setattr(likelihood, name, 100, raising=False)
+    scores = likelihood.score_texts(docs, F.col("doc_id") % 2 == 1).select("doc_id", "score").collect()
+    assert {r["doc_id"]: r["score"] for r in scores} == pytest.approx(expected)
+
+
 def test_packing_keeps_all_tokens_and_leaves_no_gaps(docs, corpus):
     from tokenizers import Tokenizer
 

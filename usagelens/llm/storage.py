@@ -16,8 +16,8 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
-def most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of ``counts`` (key, n) with the largest n, at most ``limit``, sorted by key, and their n.
+def most_frequent(counts: DataFrame, limit: int, value: str = "n") -> tuple[np.ndarray, np.ndarray]:
+    """The keys of ``counts`` (key, n) with the largest n, at most ``limit``, sorted by key, and their ``value``.
 
     All keys down to some n are taken, so the choice does not depend on ties.  Only chosen rows
     and the histogram of n reach the driver.
@@ -29,7 +29,7 @@ def most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray
         taken, least = taken + row["count"], row["n"]
     if least is None:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    chosen = counts.where(F.col("n") >= least).select("key", "n").toArrow()
-    key, n = chosen["key"].to_numpy().view(np.uint64), chosen["n"].to_numpy()
+    chosen = counts.where(F.col("n") >= least).select("key", F.col(value).alias("value")).toArrow()
+    key, values = chosen["key"].to_numpy().view(np.uint64), chosen["value"].to_numpy()
     order = np.argsort(key)
-    return key[order], n[order]
+    return key[order], values[order]
