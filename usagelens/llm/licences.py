@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from usagelens.llm.storage import documents
 
+_GPL_GRANT = (
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free"
+    " software foundation"
+)
 # Known sentences, normalised: lower case, every run of other characters than letters and digits a single space.
 SENTENCES = {
     "released under the mit license": "mit-name",
@@ -42,12 +46,12 @@ SENTENCES = {
     "this work is licensed under the gnu general public license version 3": "gpl-3-name",
     "licensed under the gnu general public license version 2": "gpl-2-name",
     "licensed under the gnu general public license version 3": "gpl-3-name",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public"
-    " license as published by the free software foundation either version 2 of the license or at your option any later"
-    " version": "gpl-2-later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public"
-    " license as published by the free software foundation either version 3 of the license or at your option any later"
-    " version": "gpl-3-later",
+    # The notice of version 2 has a semicolon before "either", which ends a sentence here; that of version 3 has a comma.
+    _GPL_GRANT: "gpl-grant",
+    "either version 2 of the license or at your option any later version": "version-2-later",
+    "either version 3 of the license or at your option any later version": "version-3-later",
+    f"{_GPL_GRANT} either version 2 of the license or at your option any later version": "gpl-2-later",
+    f"{_GPL_GRANT} either version 3 of the license or at your option any later version": "gpl-3-later",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2-name",
     "this work has been released into the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
@@ -69,6 +73,8 @@ RULES = [
     ("Apache-2.0", ["apache-2-name", "apache-2-compliance", "apache-2-copy"]),
     ("Apache-2.0", ["apache-2-name"]),
     ("MIT", ["mit-name"]),
+    ("GPL-2.0-or-later", ["gpl-grant", "version-2-later"]),
+    ("GPL-3.0-or-later", ["gpl-grant", "version-3-later"]),
     ("GPL-2.0-or-later", ["gpl-2-later"]),
     ("GPL-3.0-or-later", ["gpl-3-later"]),
     ("GPL-2.0", ["gpl-2-name"]),
@@ -80,9 +86,9 @@ RULES = [
 ]
 
 _LEGAL = r"(?i)licen[cs]ed?\b|copyright|warranty|\bpermission|redistribut|rights reserved|public domain"
-# A sentence ends after a stop and white space, at an empty line, and before a line that opens like a licence sentence.
+# A sentence ends after a stop and white space (but not within "v. 2.0"), at an empty line, and before a line that opens like a licence sentence.
 _BREAK = (
-    r"(?<=[.!?;:])\s+|\n\s*\n"
+    r"(?<=[.!?;:])(?<!\b[vV]\.)\s+|\n\s*\n"
     r"|\n(?=\s*(?:Licensed|Released|This|Copyright|All rights|Permission|Redistribution|Neither|You may)\b)"
 )
 
@@ -93,8 +99,8 @@ def licence_sentences(text: Column) -> Column:
 
     def named(sentence: Column, place: Column) -> Column:
         plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
-        # List marks such as "1." or "(c)" before a sentence do not belong to it.
-        plain = F.regexp_replace(plain, r"^(?:\d+|[a-z]) (?=redistribution|neither)", "")
+        # List marks such as "1." or "(c)" before a sentence do not belong to it, nor does an opening that may stand alone.
+        plain = F.regexp_replace(plain, r"^(?:(?:\d+|[a-z]) (?=redistribution|neither)|this program is free software (?=you can))", "")
         return F.struct(place.alias("place"), F.element_at(known, plain).alias("name"), sentence.alias("sentence"))
 
     numbered = F.transform(F.split(text, _BREAK), lambda s, i: F.struct(s.alias("s"), i.alias("i")))
