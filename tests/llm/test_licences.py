@@ -56,3 +56,21 @@ def test_notices_are_found_in_their_original_wording(spark):
         BSD_3: "BSD-3-Clause",
     }
     assert found(spark, notices) == [[name] for name in notices.values()]
+
+
+def test_licences_are_found_in_comments_and_with_a_reference_to_a_file(spark):
+    apache = (
+        '\nLicensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with'
+        " the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n"
+    )
+    header = ("Copyright 2020 Foo LLC\n" + apache).splitlines()
+    readme = "This project is licensed under the {} - see the {} file for details"
+    texts = {
+        "\n".join(f"# {line}".rstrip() for line in header): "Apache-2.0",
+        "\n".join(["/*", *(f" * {line}".rstrip() for line in header), " */"]): "Apache-2.0",
+        "\n".join(f"// {line}".rstrip() for line in MPL.splitlines()): "MPL-2.0",
+        readme.format("MIT License", "LICENSE"): "MIT",
+        readme.format("MIT License", "[LICENSE.md](LICENSE.md)"): "MIT",
+        readme.format("Apache License 2.0", "LICENSE"): "Apache-2.0",
+    }
+    assert found(spark, texts) == [[name] for name in texts.values()]

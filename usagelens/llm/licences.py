@@ -63,6 +63,28 @@ SENTENCES |= {
     for version in ("3.0", "4.0")
 }
 
+SENTENCES |= {
+    f"{verb} under the {licence}": name
+    for verb in ("licensed", "released", "distributed", "available")
+    for licence, name in {
+        "mit license": "mit-name",
+        "apache license version 2 0": "apache-2-name",
+        "apache license 2 0": "apache-2-name",
+        "apache 2 0 license": "apache-2-name",
+        "gnu general public license version 2": "gpl-2-name",
+        "gnu general public license version 3": "gpl-3-name",
+        "gnu general public license v3 0": "gpl-3-name",
+    }.items()
+} | {"the asf licenses this file to you under the apache license version 2 0 the license": "apache-2-name"}
+
+# What may stand before and after a known sentence, normalised.
+_OPENING = (
+    r"^(?:(?:\d+|[a-z]) (?=redistribution|neither)|this program is free software (?=you can)"
+    r"|(?:this|the) (?:project|software|library|package|program|module|code|source code|repository|work|file) is"
+    r" (?=licensed|released|distributed|available))"
+)
+_REFERENCE = r" see (?:the )?(?:accompanying )?(?:licen[cs]e|copying)(?: (?:licen[cs]e|copying|md|txt|rst|file)){0,5}(?: for (?:more |full )?(?:details|information))?$"
+
 # The first rule that fits wins its sentences; several fit one after the other.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice"]),
@@ -86,10 +108,12 @@ RULES = [
 ]
 
 _LEGAL = r"(?i)licen[cs]ed?\b|copyright|warranty|\bpermission|redistribut|rights reserved|public domain"
-# A sentence ends after a stop and white space (but not within "v. 2.0"), at an empty line, and before a line that opens like a licence sentence.
+# A sentence ends after a stop and white space (but not within "v. 2.0"), at an empty line, and before a line that opens
+# like a licence sentence.  Comment marks at the start of a line count as white space.
+_MARGIN = r"""[\s#*/;%!<>|~"'-]*"""
 _BREAK = (
-    r"(?<=[.!?;:])(?<!\b[vV]\.)\s+|\n\s*\n"
-    r"|\n(?=\s*(?:Licensed|Released|This|Copyright|All rights|Permission|Redistribution|Neither|You may)\b)"
+    rf"(?<=[.!?;:])(?<!\b[vV]\.)\s+|\n{_MARGIN}\n"
+    rf"|\n(?={_MARGIN}(?:Licensed|Released|This|Copyright|All rights|Permission|Redistribution|Neither|You may)\b)"
 )
 
 
@@ -100,7 +124,7 @@ def licence_sentences(text: Column) -> Column:
     def named(sentence: Column, place: Column) -> Column:
         plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
         # List marks such as "1." or "(c)" before a sentence do not belong to it, nor does an opening that may stand alone.
-        plain = F.regexp_replace(plain, r"^(?:(?:\d+|[a-z]) (?=redistribution|neither)|this program is free software (?=you can))", "")
+        plain = F.regexp_replace(F.regexp_replace(plain, _OPENING, ""), _REFERENCE, "")
         return F.struct(place.alias("place"), F.element_at(known, plain).alias("name"), sentence.alias("sentence"))
 
     numbered = F.transform(F.split(text, _BREAK), lambda s, i: F.struct(s.alias("s"), i.alias("i")))
