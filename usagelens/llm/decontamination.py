@@ -19,9 +19,14 @@ CONTAINMENT = 0.8
 BROADCAST_SKETCH_ROWS = 2_000_000
 
 
+# Scripts that put no spaces between words.
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
 def _words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Lower-case runs of letters and digits; in scripts without spaces between words, each character."""
+    spaced = F.regexp_replace(F.lower(text), _UNSPACED, " $1 ")
+    return F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def _exploded(rows: DataFrame, key: str, text: str) -> DataFrame:
@@ -56,9 +61,9 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     """Pairs (doc_id, item_id) where the document holds at least ``containment`` of the item's shingles.
 
     ``docs`` has doc_id and text, ``items`` has item_id and text.  Words are lower-case runs of
-    letters and digits; shingles are five neighbouring words.  Items of fewer than five words
-    say too little to convict a document and match nothing, as do NULL and empty texts and
-    NULL ids.  Rows that repeat an id are judged alone and the best one counts.
+    letters and digits, or single characters in scripts without spaces between words; shingles
+    are five neighbouring words.  Items of fewer than five words say too little to convict a
+    document and match nothing here (see ``short_items``), as do NULL and empty texts and NULL ids.  Rows that repeat an id are judged alone and the best one counts.
     """
     items = items.select("item_id", "text").where(F.col("item_id").isNotNull() & F.col("text").isNotNull())
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
@@ -84,9 +89,38 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     return best.select("doc_id", "item_id", F.col("b.shared").alias("shared"), F.col("b.item_shingles").alias("item_shingles"), F.col("b.col1").alias("containment"))
 
 
+def short_items(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Pairs like those of ``contained_items`` for items of one to four words, held word for word.
+
+    Such an item has no shingle, so item_shingles and shared are 0.  None if no item is short.
+    """
+    items = items.where(F.col("item_id").isNotNull()).select("item_id", _words(F.col("text")).alias("_words"))
+    items = items.where(F.size("_words").between(1, SHINGLE_WORDS - 1))
+    sizes = [row[0] for row in items.select(F.size("_words")).distinct().collect()]
+    if not sizes:
+        return None
+    wanted = items.select("item_id", F.array_join("_words", " ").alias("run"))
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_SKETCH_ROWS else wanted
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", _words(F.col("text")).alias("_words"))
+
+    def runs(size: int) -> Column:
+        parts = [F.slice("_words", i + 1, F.greatest(F.size("_words") - (size - 1), F.lit(0))) for i in range(size)]
+        return F.transform(F.arrays_zip(*parts), lambda r: F.concat_ws(" ", *(r[str(i)] for i in range(size))))
+
+    held = texts.select("doc_id", F.explode(F.array_distinct(F.concat(*map(runs, sizes)))).alias("run")).join(wanted, "run")
+    none = F.lit(0)
+    return held.select("doc_id", "item_id", none.alias("shared"), none.alias("item_shingles"), F.lit(1.0).alias("containment")).distinct()
+
+
+def held_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Every pair of a document and an item that it holds; items of fewer than five words have no item_shingles."""
+    pairs, short = contained_items(docs, items), short_items(docs, items)
+    return pairs if short is None else pairs.unionByName(short)
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it holds."""
-    return contained_items(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return held_items(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
