@@ -26,9 +26,19 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of the least id of each group of near-duplicates."""
-    others = similar_groups(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document of the least id of each group of near-duplicates.
+
+    Where ids repeat, equal rows count once and all others are judged by themselves.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        others = similar_groups(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
+        return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    rows = stored(docs.distinct().withColumn("_row", F.monotonically_increasing_id()), "distinct-rows")
+    named = rows.where(F.col("doc_id").isNotNull())
+    groups = stored(similar_groups(named, "_row").join(named.select("_row", "doc_id"), "_row"), "row-groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_first"))
+    others = groups.join(first, "component_id").where(F.col("_row") != F.col("_first")).select("_row")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def unrepeated_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
