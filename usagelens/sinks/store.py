@@ -6,6 +6,7 @@ Layout under ``root``:
   ``rejected``) and ``source_file``.  Loaded rows carry the usage table's fourteen columns,
   rejects carry ``raw`` and ``reason``.
 * ``ledger/`` -- one row per load of a file: ``file_name``, ``loaded_at``.
+* ``deferred/`` -- files that a stream saw while they were still being written.
 * ``staging/<run>/`` -- the files a run chose, written before any data.
 
 Loading once without a transactional table format: data is written with dynamic partition
@@ -115,6 +116,14 @@ class UsageStore:
             self.ledger_path
         )
 
+    def defer_files(self, files: DataFrame) -> None:
+        """Remember files (path, file_name) to load once they are closed."""
+        files.select("path", "file_name").write.mode("append").parquet(f"{self.root}/deferred")
+
+    def deferred(self) -> DataFrame:
+        """The files ever deferred, once each; the ledger tells which of them are loaded."""
+        return self._read(f"{self.root}/deferred", "path string, file_name string").dropDuplicates(["file_name"])
+
     def stage(self, run_id: str, chosen: DataFrame) -> DataFrame:
         """Write the names a run chose, before any data, and read them back."""
         path = self.staging_path(run_id)

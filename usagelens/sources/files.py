@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 LOG_SUFFIX = ".log"
 
 
-def read_log_directory(spark: SparkSession, directory: str) -> DataFrame:
-    """The files directly in ``directory`` as (path, file_name, modified_at, length, content)."""
+def read_log_directory(spark: SparkSession, directory: str | list[str]) -> DataFrame:
+    """The files directly in ``directory``, or those of a list of paths, as (path, file_name, modified_at, length, content)."""
     raw = spark.read.format("binaryFile").load(directory)
     return raw.select(
         "path",

@@ -8,6 +8,7 @@ are idempotent per batch, so a replayed batch neither loses nor double-counts ro
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from usagelens.operators.dedupe import CONTENT_COLUMNS
 from usagelens.plans import loading, views
 from usagelens.schema import DEFAULT_IGNORED_TEMPLATES, USAGE_LOG_COLUMNS
 from usagelens.sinks.store import UsageStore
-from usagelens.sources.files import select_files_to_load
+from usagelens.sources.files import read_log_directory, select_files_to_load, with_log_suffix
 from usagelens.streaming.sinks import KeyedBatchSink
 
 
@@ -43,19 +44,25 @@ def stream_ingest_logs(
     ``readStream.format("binaryFile")``.  Every micro-batch selects its closed, unprocessed
     files and loads them with dynamic partition overwrite before recording them in the
     ledger, so a replayed batch rewrites the same partitions.  Files named for today are
-    neither loaded nor recorded; the stream's own checkpoint has seen them, so a later
-    directory load (which consults the ledger only) picks them up once they are closed.
-    Returns the stored usage rows.
+    still being written and the stream will not show them again, so their paths are stored;
+    the first run after they are closed reads them anew and loads them, even if no other file
+    has arrived.  It fails if such a file is gone.  Returns the stored usage rows.
     """
 
+    def known() -> DataFrame:
+        own = store.ledger().select("file_name")
+        return own if ledger is None else own.unionByName(ledger.select("file_name"))
+
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        known = store.ledger().select("file_name")
-        if ledger is not None:
-            known = known.unionByName(ledger.select("file_name"))
-        chosen = select_files_to_load(batch, known, today)
-        loading.load_files(store, batch, chosen, ignored)
+        store.defer_files(with_log_suffix(batch).where(F.col("file_name").contains(today)))
+        loading.load_files(store, batch, select_files_to_load(batch, known(), today), ignored)
 
     _run(files.writeStream.foreachBatch(load_batch), checkpoint)
+    closed = [row["path"] for row in select_files_to_load(store.deferred(), known(), today).select("path").collect()]
+    if closed:
+        # Paths are read as patterns, so their special characters are escaped.
+        late = read_log_directory(spark, [re.sub(r"([\[\]{}*?\\])", r"\\\1", path) for path in closed])
+        loading.load_files(store, late, late, ignored)
     return store.usage_rows()
 
 
