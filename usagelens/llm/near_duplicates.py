@@ -35,6 +35,7 @@ NGRAMS_PER_BIN = 2
 #: Parities of how many n-grams of a set fall to each of 256 numbers, as four long columns.
 PARITIES = ["p0", "p1", "p2", "p3"]
 NEIGHBOURS = (1, 2, 3, 5, 8, 13)
+SEEN_BEFORE = 4
 _HELD_NGRAMS = 4_000_000
 BROADCAST_IDS = 1_000_000  # of 16 bytes
 _BITS = np.uint64(51)
@@ -258,6 +259,9 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     # Now the pairs across groups that are not verified yet.  In each list the largest group is not paired with itself.
     named = classes.select("class", *PARITIES).join(groups.toDF("class", "group"), "class", "left")
     grouped = lists.join(named.withColumn("group", F.coalesce("group", "class")), "class")
+    # Texts of one template meet in hundreds of lists.  A pair that shares one of the n-grams just before is left to that list.
+    in_order = Window.partitionBy("class").orderBy("place")
+    grouped = grouped.withColumn("before", F.array_compact(F.array(*(F.lag("ngram", d).over(in_order) for d in range(1, SEEN_BEFORE + 1)))))
     in_list = Window.partitionBy("ngram")
     grouped = grouped.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("ngram", "group")))
     grouped = grouped.withColumns(
@@ -266,7 +270,8 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
             "_mixed": F.min("group").over(in_list) != F.max("group").over(in_list),
         }
     )
-    mixed = stored(grouped.where("_mixed").drop("_n", "_mixed"), "ngram-lists")
+    # Not stored: the lists are dealt by n-gram already, so they meet where they are.
+    mixed = grouped.where("_mixed").drop("_n", "_mixed")
     x, y = mixed.where(F.col("group") != F.col("largest")).alias("x"), mixed.alias("y")
     # The suffix filter: sets that differ in more n-grams than similar ones may are no candidates.
     flipped = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITIES), F.lit(0))
@@ -276,19 +281,20 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
         y,
         (F.col("x.ngram") == F.col("y.ngram"))
         & (F.col("x.group") != F.col("y.group"))
+        & ~F.arrays_overlap("x.before", "y.before")
         & (flipped <= total - 2 * _shared_least(F.col("x.size"), F.col("y.size")))
         & F.when(smaller, possible(F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place"))).otherwise(
             possible(F.col("y.size"), F.col("y.place"), F.col("x.size"), F.col("x.place"))
         ),
     ).select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"))
     across = across.distinct().join(neighbours, ["a", "b"], "left_anti")
-    groups = connected_components(links.unionByName(verified(candidates(across))))
-
-    grouped = members.select("id", "size", F.when(F.col("size") > 0, F.col("class")).alias("class"))
-    grouped = grouped.join(groups.toDF("class", "group"), "class", "left").withColumn("group", F.coalesce("group", "class"))
-    least = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("least"))
-    named = grouped.join(least, "group", "left")
-    return named.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
+    # Classes go by the least key of their rows, so a component's least node is the least key of the whole group.
+    keys = classes.select("class", "id")
+    named = links.unionByName(verified(candidates(across))).join(keys.toDF("a", "ka"), "a").join(keys.toDF("b", "kb"), "b")
+    groups = keys.join(connected_components(named.select("ka", "kb")).toDF("id", "component_id"), "id", "left")
+    groups = groups.select("class", F.coalesce("component_id", "id").alias("component_id"))
+    grouped = members.select("id", "size", F.when(F.col("size") > 0, F.col("class")).alias("class")).join(groups, "class", "left")
+    return grouped.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
