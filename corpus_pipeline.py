@@ -7,6 +7,7 @@ columns of the documents table: doc_id, text, lang, source and n_chars.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,20 +26,30 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return docs.where(quality_score(model, "text") >= PASS_SCORE)
 
 
+def by_row(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``stage``, which tells documents apart by doc_id, so that it judges each row by itself.
+
+    Where ids repeat or are missing, rows are numbered in the order of their ids, and the numbers
+    stand in for the ids while the stage works.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return stage(docs)
+    rows = docs.orderBy("doc_id").withColumn("_own_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id())
+    return stage(stored(rows, "numbered-rows")).withColumn("doc_id", F.col("_own_id")).select(*docs.columns)
+
+
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document of the least id of each group of near-duplicates.
 
     Where ids repeat, equal rows count once and all others are judged by themselves.
     """
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        others = similar_groups(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-        return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    rows = stored(docs.distinct().withColumn("_row", F.monotonically_increasing_id()), "distinct-rows")
-    named = rows.where(F.col("doc_id").isNotNull())
-    groups = stored(similar_groups(named, "_row").join(named.select("_row", "doc_id"), "_row"), "row-groups")
-    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_first"))
-    others = groups.join(first, "component_id").where(F.col("_row") != F.col("_first")).select("_row")
-    return rows.join(others, "_row", "left_anti").select(*docs.columns)
+
+    def first_of_group(rows: DataFrame) -> DataFrame:
+        others = similar_groups(rows).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
+        return rows.join(others, "doc_id", "left_anti").select(*rows.columns)
+
+    unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return by_row(docs if unique else docs.distinct(), first_of_group)
 
 
 def unrepeated_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,16 +57,23 @@ def unrepeated_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
     Every document stays, with what is left of its text; a character cut in two goes.
     """
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = without_repeats(docs)
-    cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text")))
-    cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return cut.select(*(F.col(c).cast(docs.schema[c].dataType) for c in docs.columns))
+    broken, stand_in = F.lit("\ufffd"), F.lit("\ufdd1")
+
+    def cut(rows: DataFrame) -> DataFrame:
+        # Halves of characters become U+FFFD and go.  Those that the text had before are kept by a stand-in of equal length.
+        found = without_repeats(rows.withColumn("text", F.replace("text", broken, stand_in)))
+        whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), broken, F.lit(""))
+        found = found.withColumn("text", F.replace(F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text")), stand_in, broken))
+        n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        return found.withColumn("n_chars", n_chars.cast(rows.schema["n_chars"].dataType)).select(*rows.columns)
+
+    return by_row(docs, cut)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    return without_benchmark(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return by_row(docs, lambda rows: without_benchmark(rows, items))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
