@@ -5,7 +5,7 @@ The steps run in this order, all as JVM-side expressions in one stage:
 1. ``parse_envelope``: record text -> the five envelope fields; keys match in any case.
 2. ``classify``: a reason for every piece that cannot become a usage row (rejects).
 3. ``lift_properties``: eight request fields copied out of the payload.
-4. ``drop_ignored_templates``: exact template matches are dropped (NULL kept).
+4. ``classify_pieces``: exact matches of ignored templates are dropped (NULL kept).
 5. ``blank_to_null``: empty or white-space-only values become NULL.
 6. ``conform_usage_log``: a new unique Id and the usage table's columns.
 
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.functions import null_if_blank
+from usagelens.functions.json import mark_numbers, unmark_numbers
 from usagelens.schema import COLUMN_WIDTHS, DEFAULT_IGNORED_TEMPLATES, LIFTED_KEYS, USAGE_LOG_COLUMNS
 from usagelens.sources.framing import RECORD, STRAY
 
@@ -46,21 +47,20 @@ def parse_envelope(records: DataFrame, text: str = "text") -> DataFrame:
     JSON text; ``Timestamp`` becomes the instant with the written offset applied
     (``_ts_text`` keeps the text).  Other top-level keys are dropped.
     """
-    strict = {"allowSingleQuotes": "false"}
-    m = F.from_json(F.col(text), "map<string,string>", strict)
-    parsed = records.withColumn("_parsed", m)
-    pm = F.col("_parsed")
-    # The text of a payload does not tell an object from a string that spells one; its JSON type does.
-    typed = envelope_value(F.from_json(F.col(text), "map<string,variant>", strict), "Properties")
-    return parsed.select(
-        "*",
-        envelope_value(pm, "Timestamp").alias("_ts_text"),
-        envelope_value(pm, "Level").alias("Level"),
-        envelope_value(pm, "MessageTemplate").alias("MessageTemplate"),
-        envelope_value(pm, "Properties").alias("Properties"),
-        envelope_value(pm, "Renderings").alias("Renderings"),
-        F.coalesce(F.schema_of_variant(typed).startswith("OBJECT"), F.lit(False)).alias("_payload_is_object"),
-    ).withColumn("Timestamp", F.col("_ts_text").try_cast("timestamp"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    raw = F.col(text)
+    # An empty object after the record shows that nothing else follows it: a parser stops at the end of the first value.
+    both = F.from_json(F.concat(F.lit("["), mark_numbers(raw), F.lit(",{}]")), "array<map<string,string>>", strict)
+    alone = (F.size(both) == 2) & (F.size(F.get(both, F.lit(1))) == 0)
+    parsed = records.withColumn("_both", both).withColumn("_parsed", F.when(alone, F.get("_both", F.lit(0)))).drop("_both")
+    values = [unmark_numbers(envelope_value(F.col("_parsed"), key)).alias("_ts_text" if key == "Timestamp" else key) for key in ENVELOPE_KEYS]
+    # The text of a payload does not tell an object from a string that spells one.  Only if the record has
+    # a string of that name, at whatever depth, is it parsed again for the type.
+    typed = envelope_value(F.from_json(raw, "map<string,variant>", strict), "Properties")
+    is_object = F.when(~F.col("Properties").startswith("{"), F.lit(False)).when(~raw.rlike(r'(?i)"properties"\s*:\s*"'), F.lit(True))
+    is_object = is_object.otherwise(F.coalesce(F.schema_of_variant(typed).startswith("OBJECT"), F.lit(False)))
+    parsed = parsed.select("*", *values).withColumn("_payload_is_object", is_object)
+    return parsed.withColumn("Timestamp", F.col("_ts_text").try_cast("timestamp"))
 
 
 def lift_properties(df: DataFrame, keys: Sequence[str] = LIFTED_KEYS) -> DataFrame:
@@ -103,12 +103,6 @@ def reject_reason() -> Column:
     )
 
 
-def drop_ignored_templates(df: DataFrame, templates: Sequence[str] = DEFAULT_IGNORED_TEMPLATES) -> DataFrame:
-    """Drop rows whose template exactly matches the list; a NULL template is kept."""
-    t = F.col("MessageTemplate")
-    return df.where(t.isNull() | ~t.isin(list(templates)))
-
-
 def blank_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Empty or white-space-only string values become NULL; others are not trimmed."""
     targets = set(columns) if columns is not None else {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}

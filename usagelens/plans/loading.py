@@ -2,7 +2,7 @@
 
 A load chooses files from the directory manifest, frames each file into pieces, classifies
 every piece (loaded, ignored or rejected), writes loaded rows and rejects in one pass, and
-records the chosen files in the ledger after the data.  Reading, framing, parsing and
+then publishes them together with the chosen files' ledger entries.  Reading, framing, parsing and
 writing form one stage with no shuffle; only the small list of chosen names is staged.
 """
 
@@ -20,16 +20,19 @@ from usagelens.sinks.store import UsageStore
 from usagelens.sources.files import (
     file_date,
     files_in_date_range,
+    read_chosen,
+    read_chosen_lines,
     select_files_to_load,
     select_latest_file,
 )
-from usagelens.sources.framing import frame_pieces
+from usagelens.sources.framing import frame_pieces, line_pieces
 
 
 @dataclass
 class LoadResult:
     """What one load did: its rows, the files it processed and the entries it appended."""
 
+    load_id: str
     rows: DataFrame
     files: DataFrame
     entries_loaded: int
@@ -60,27 +63,22 @@ def load_files(
     chosen: DataFrame,
     ignored: Sequence[str] = DEFAULT_IGNORED_TEMPLATES,
     record: bool = True,
+    lines: bool = False,
 ) -> LoadResult:
     """Load the ``chosen`` files (path, file_name) of the manifest ``files`` into ``store``.
 
-    The chosen names are staged first, so the data write and the ledger write see the same
-    list even if the directory changes meanwhile.  Entries loaded are counted from the
-    written partitions of the chosen files, which reads Parquet metadata and no columns.
+    The chosen names are staged first and only these files are read.  Their rows and the ledger
+    entries appear together when the load is published, and replace what earlier loads made of the
+    same files.  Without ``record`` the files stay eligible for the next load.  With ``lines`` each
+    line is one record, and nothing needs to be framed.
     """
-    run_id = store.new_run_id()
-    staged = store.stage(run_id, chosen)
-    picked = files.join(staged.select("file_name"), "file_name", "left_semi")
-    classified = classify_pieces(frame_pieces(picked), ignored)
-    store.write_rows(stored_pieces(classified), staged)
-    if record:
-        store.record_files(staged)
-    loaded = store.usage_rows(with_source=True).join(
-        staged.select(F.col("file_name").alias("source_file")), "source_file", "left_semi"
-    )
-    entries = loaded.count()
-    return LoadResult(
-        rows=loaded, files=staged, entries_loaded=entries, files_processed=staged.count()
-    )
+    load_id = store.new_load_id()
+    staged = store.stage(load_id, chosen, record)
+    pieces = line_pieces(read_chosen_lines(files, staged)) if lines else frame_pieces(read_chosen(files, staged))
+    store.write_load(load_id, stored_pieces(classify_pieces(pieces, ignored)))
+    store.publish(load_id)
+    loaded = store.usage_rows(load_id, with_source=True)
+    return LoadResult(load_id, rows=loaded, files=staged, entries_loaded=loaded.count(), files_processed=staged.count())
 
 
 def _ledger(store: UsageStore, ledger: DataFrame | None) -> DataFrame:
@@ -94,14 +92,16 @@ def load_log_directory(
     today: str,
     ledger: DataFrame | None = None,
     ignored: Sequence[str] = DEFAULT_IGNORED_TEMPLATES,
+    lines: bool = False,
 ) -> LoadResult:
     """Load every new, closed log file: suffix .log, not today's, not in any ledger.
 
     ``ledger`` is an external list of processed names added to the store's own ledger.
-    A second run with the same inputs loads nothing.
+    A second run with the same inputs loads nothing.  ``lines`` is the fast path for directories
+    that hold one record per line.
     """
     chosen = select_files_to_load(files, _ledger(store, ledger), today)
-    return load_files(store, files, chosen, ignored)
+    return load_files(store, files, chosen, ignored, lines=lines)
 
 
 def load_specific_file(

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Pin the settings every query in this package assumes.
 
-    Event times are UTC instants, so calendar days and hours are UTC ones.  Payload maps
-    keep the last of two equal keys instead of failing the whole job on one odd record.
+    Event times are UTC instants, so calendar days and hours are UTC ones.  Payloads
+    keep the last of two equal keys instead of being lost, or failing the whole job.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -1,18 +1,16 @@
-"""A usage table on Parquet, with its rejects and its ledger of processed files.
+"""A usage table on Parquet that grows by whole loads, with its rejects and its ledger of processed files.
 
 Layout under ``root``:
 
-* ``rows/`` -- every stored piece of input, partitioned by ``outcome`` (``loaded`` or
-  ``rejected``) and ``source_file``.  Loaded rows carry the usage table's fourteen columns,
-  rejects carry ``raw`` and ``reason``.
-* ``ledger/`` -- one row per load of a file: ``file_name``, ``loaded_at``.
+* ``files/load_id=<id>/`` -- the files that a load chose, written before any of their rows.
+* ``rows/batch=<id>/`` -- the pieces of a load, by ``outcome`` (``loaded`` or ``rejected``).  Loaded rows
+  carry the usage table's fourteen columns, rejects carry ``raw`` and ``reason``.
+* ``journal/`` -- one small file for each event: a load was published or taken back, or batches merged.
 * ``deferred/`` -- files that a stream saw while they were still being written.
-* ``staging/<run>/`` -- the files a run chose, written before any data.
 
-Loading once without a transactional table format: data is written with dynamic partition
-overwrite per source file, so a retry replaces exactly its own earlier output; the ledger
-is appended only after the data write succeeded.  A run that dies between the two is simply
-run again.
+Readers see what the journal names, so a load appears whole, with the single file that publishes
+it, and a run that dies before that is simply run again.  Where published loads share a file, the
+latest one counts.  Nothing that was written is ever changed or deleted.
 """
 
 from __future__ import annotations
@@ -24,9 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from usagelens.schema import LEDGER_DDL, USAGE_LOG_COLUMNS
+from usagelens.schema import USAGE_LOG_COLUMNS
 
-ROW_PARTITIONS = ("outcome", "source_file")
+_USAGE_DDL = ", ".join(f"`{c}` {'timestamp' if c == 'Timestamp' else 'string'}" for c in USAGE_LOG_COLUMNS)
+ROWS_DDL = f"{_USAGE_DDL}, raw string, reason string, piece_no int, source_file string, load_id string, batch string, outcome string"
+FILES_DDL = "path string, file_name string, recorded boolean, load_id string"
+JOURNAL_DDL = "event string, id string, replaces array<string>, at timestamp"
 
 
 @dataclass(frozen=True)
@@ -36,85 +37,95 @@ class UsageStore:
     spark: SparkSession
     root: str
 
-    @property
-    def rows_path(self) -> str:
-        return f"{self.root}/rows"
-
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.root}/ledger"
-
-    def staging_path(self, run_id: str) -> str:
-        return f"{self.root}/staging/{run_id}"
-
-    def new_run_id(self) -> str:
+    def new_load_id(self) -> str:
         return uuid.uuid4().hex
 
-    def _read(self, path: str, ddl: str | None = None) -> DataFrame | None:
+    def _read(self, name: str, ddl: str) -> DataFrame:
         try:
-            return self.spark.read.parquet(path)
+            return self.spark.read.schema(ddl).parquet(f"{self.root}/{name}")
         except AnalysisException:
-            if ddl is None:
-                return None
             return self.spark.createDataFrame([], ddl)
 
+    def _note(self, event: str, id_: str, replaces: list[str] | None = None) -> None:
+        """Add an event to the journal; it is one file, so it appears at once."""
+        row = self.spark.createDataFrame([(event, id_, replaces or [])], "event string, id string, replaces array<string>")
+        row.coalesce(1).withColumn("at", F.current_timestamp()).write.mode("append").parquet(f"{self.root}/journal")
+
+    def _loads(self) -> tuple[DataFrame, list[str]]:
+        """The visible loads (load_id, at), and the batches that hold their rows.
+
+        The journal has a row for each load and not for each file, so it fits the driver.
+        """
+        journal = self._read("journal", JOURNAL_DDL).orderBy("at").collect()
+        gone = {e["id"] for e in journal if e["event"] == "taken back"}
+        merged = {batch for e in journal for batch in e["replaces"]}
+        loads = [(e["id"], e["at"]) for e in journal if e["event"] == "published" and e["id"] not in gone]
+        batches = [e["id"] for e in journal if e["event"] != "taken back" and e["id"] not in merged]
+        return self.spark.createDataFrame(loads, "load_id string, at timestamp"), batches
+
+    def _files(self, loads: DataFrame) -> DataFrame:
+        """The files of visible loads, and whether a later load has replaced them."""
+        files = self._read("files", FILES_DDL).join(F.broadcast(loads), "load_id")
+        latest = files.groupBy("file_name").agg(F.max(F.struct("at", "load_id"))["load_id"].alias("_latest"))
+        return files.join(latest, "file_name").withColumn("replaced", F.col("load_id") != F.col("_latest")).drop("_latest")
+
     def ledger(self) -> DataFrame:
-        """Processed files recorded by this store (empty when none)."""
-        return self._read(self.ledger_path, LEDGER_DDL)
-
-    def stored_rows(self) -> DataFrame | None:
-        """All stored pieces, without the marks that ``write_rows`` leaves for each file."""
-        rows = self._read(self.rows_path)
-        return None if rows is None else rows.where(F.col("piece_no").isNotNull())
-
-    def usage_rows(self, with_source: bool = False) -> DataFrame:
-        """The stored usage table; ``with_source`` adds the source file name first."""
-        rows = self.stored_rows()
-        cols = [F.col(c) for c in USAGE_LOG_COLUMNS]
-        if with_source:
-            cols = [F.col("source_file"), *cols]
-        if rows is None:
-            empty = self.spark.createDataFrame(
-                [], "source_file string, Id string, Timestamp timestamp, "
-                + ", ".join(f"{c} string" for c in USAGE_LOG_COLUMNS[2:])
-            )
-            return empty.select(*cols)
-        return rows.where(F.col("outcome") == "loaded").select(*cols)
+        """Processed files recorded by this store: (file_name, loaded_at)."""
+        return self._files(self._loads()[0]).where("recorded").select("file_name", F.col("at").alias("loaded_at"))
+
+    def pieces(self) -> DataFrame:
+        """All stored pieces of the visible loads, each file's from its latest load."""
+        loads, batches = self._loads()
+        replaced = self._files(loads).where("replaced").select(F.col("file_name").alias("source_file"), "load_id").distinct()
+        rows = self._read("rows", ROWS_DDL).where(F.col("batch").isin(batches))
+        return rows.join(F.broadcast(loads.select("load_id")), "load_id", "left_semi").join(replaced, ["source_file", "load_id"], "left_anti")
+
+    def usage_rows(self, load_id: str | None = None, with_source: bool = False) -> DataFrame:
+        """The stored usage table, or one load's part of it; ``with_source`` adds the source file name first."""
+        rows = self.pieces() if load_id is None else self._read("rows", ROWS_DDL).where(F.col("batch") == load_id)
+        columns = ["source_file", *USAGE_LOG_COLUMNS] if with_source else USAGE_LOG_COLUMNS
+        return rows.where(F.col("outcome") == "loaded").select(*columns)
 
     def rejects(self) -> DataFrame:
         """Stored rejects as (file, raw, reason)."""
-        rows = self.stored_rows()
-        if rows is None:
-            return self.spark.createDataFrame([], "file string, raw string, reason string")
-        rejected = rows.where(F.col("outcome") == "rejected")
+        rejected = self.pieces().where(F.col("outcome") == "rejected")
         return rejected.select(F.col("source_file").alias("file"), "raw", "reason")
 
-    def write_rows(self, rows: DataFrame, files: DataFrame) -> None:
-        """Replace everything stored of ``files`` (file_name) by ``rows``, in one write.
+    def stage(self, load_id: str, chosen: DataFrame, record: bool) -> DataFrame:
+        """Write the files a load chose, before any data, and read them back.
+
+        Only with ``record`` do they count as processed once the load is published.
+        """
+        path = f"{self.root}/files/load_id={load_id}"
+        chosen.select("path", "file_name").withColumn("recorded", F.lit(record)).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema("path string, file_name string").parquet(path)
+
+    def write_load(self, load_id: str, pieces: DataFrame) -> None:
+        """Write the pieces of a load, which nobody sees yet; a repeated write replaces its own output.
+
+        Each task sorts its rows by template, so that Parquet's statistics let template filters skip data.
+        """
+        rows = pieces.withColumn("load_id", F.lit(load_id)).sortWithinPartitions("outcome", "MessageTemplate")
+        rows.write.mode("overwrite").partitionBy("outcome").parquet(f"{self.root}/rows/batch={load_id}")
 
-        A row without a piece number marks each outcome of each file, so that a file that now
-        yields fewer kinds of rows, or none, leaves no old ones.  Rows of other files are
-        untouched.  Each task writes the files of the sources it
-        framed, sorted by template so that Parquet row-group statistics let template
-        filters skip data.
+    def publish(self, load_id: str) -> None:
+        """Show a load to readers and enter its files in the ledger, both at once."""
+        self._note("published", load_id)
+
+    def take_back(self, load_id: str) -> None:
+        """Hide exactly what a load added: its rows, rejects and ledger entries.
+
+        What the load had replaced shows again.  Taking a load back twice, or one that was never
+        published, changes nothing.
         """
-        marks = files.select(
-            F.col("file_name").alias("source_file"), F.explode(F.array(F.lit("loaded"), F.lit("rejected"))).alias("outcome")
-        ).distinct()
-        (
-            rows.unionByName(marks, allowMissingColumns=True)
-            .sortWithinPartitions(*ROW_PARTITIONS, "MessageTemplate")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*ROW_PARTITIONS)
-            .parquet(self.rows_path)
-        )
-
-    def record_files(self, names: DataFrame) -> None:
-        """Append file names to the ledger with the current time."""
-        names.select("file_name", F.current_timestamp().alias("loaded_at")).write.mode("append").parquet(
-            self.ledger_path
-        )
+        self._note("taken back", load_id)
+
+    def merge_batches(self) -> None:
+        """Rewrite the visible pieces of many small loads as one batch; the table and its loads stay as they are."""
+        batches, new = self._loads()[1], self.new_load_id()
+        rows = self.pieces().drop("batch").sortWithinPartitions("outcome", "MessageTemplate")
+        rows.write.partitionBy("outcome").parquet(f"{self.root}/rows/batch={new}")
+        self._note("merged", new, batches)
 
     def defer_files(self, files: DataFrame) -> None:
         """Remember files (path, file_name) to load once they are closed."""
@@ -122,13 +133,7 @@ class UsageStore:
 
     def deferred(self) -> DataFrame:
         """The files ever deferred, once each; the ledger tells which of them are loaded."""
-        return self._read(f"{self.root}/deferred", "path string, file_name string").dropDuplicates(["file_name"])
-
-    def stage(self, run_id: str, chosen: DataFrame) -> DataFrame:
-        """Write the names a run chose, before any data, and read them back."""
-        path = self.staging_path(run_id)
-        chosen.select("path", "file_name").write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self._read("deferred", "path string, file_name string").dropDuplicates(["file_name"])
 
 
 def write_usage_log_jdbc(rows: DataFrame, url: str, table: str, batch_size: int = 1000, **properties: str) -> None:

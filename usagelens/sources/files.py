@@ -8,10 +8,15 @@ names ever matter to the driver.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG_SUFFIX = ".log"
+# Names broadcast at a time, of some 100 bytes each.
+BROADCAST_NAMES = 500_000
 
 
 def read_log_directory(spark: SparkSession, directory: str | list[str]) -> DataFrame:
@@ -26,23 +31,46 @@ def read_log_directory(spark: SparkSession, directory: str | list[str]) -> DataF
     )
 
 
-def read_log_lines(spark: SparkSession, directory: str, file: str | None = None) -> DataFrame:
-    """Fast path for directories whose records sit one per line: (file_name, record).
+def list_log_directory(spark: SparkSession, directory: str) -> DataFrame:
+    """The files directly in ``directory`` by name only; none of them is opened."""
+    return read_log_directory(spark, directory).drop("content")
+
+
+def _paths(chosen: DataFrame) -> list[str]:
+    # Paths are read as patterns, so their special characters are escaped.
+    return [re.sub(r"([\[\]{}*?\\])", r"\\\1", row["path"]) for row in chosen.select("path").collect()]
+
+
+def read_chosen(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``chosen`` files (path, file_name) with their ``content``.
+
+    A manifest without that column is read from the chosen paths alone.  In a stored one the names
+    are broadcast to the scan, in several rounds if there are very many, so no content is exchanged.
+    """
+    if "content" not in files.columns:
+        paths = _paths(chosen)
+        return read_log_directory(files.sparkSession, paths) if paths else files.withColumn("content", F.lit(None).cast("binary")).limit(0)
+    names = chosen.select("file_name").distinct()
+    rounds = max(1, -(-names.count() // BROADCAST_NAMES))
+    part = F.pmod(F.xxhash64("file_name"), F.lit(rounds))
+    read = (files.join(F.broadcast(names.where(part == i)), "file_name", "left_semi") for i in range(rounds))
+    return reduce(DataFrame.unionByName, read)
+
+
+def read_chosen_lines(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The lines of the ``chosen`` files: (file_name, piece_no, line), ended by LF, CR or CRLF and nothing else.
 
-    Reads every ``*.log`` file directly in ``directory`` with the splittable text source,
-    so large files are read by many tasks.  With ``file``, reads only that file name, with
-    no suffix check; a missing file gives no rows.  Files whose records span lines or sit
-    back to back need ``frame_pieces`` instead.
+    Files named by a manifest without ``content`` are read by the text source, which splits large
+    ones over many tasks and gives no line numbers.  A byte-order mark before the first line goes.
     """
-    reader = spark.read.option("pathGlobFilter", file if file is not None else f"*{LOG_SUFFIX}")
-    try:
-        lines = reader.text(directory)
-    except Exception as err:  # the text source raises when nothing matches
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], "file_name string, record string")
-        raise
-    named = lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("record"))
-    return named.where(F.trim("record") != "")
+    if "content" not in files.columns:
+        paths, numbers = _paths(chosen), F.lit(None).cast("int").alias("piece_no")
+        if not paths:
+            return files.sparkSession.createDataFrame([], "file_name string, piece_no int, line string")
+        lines = files.sparkSession.read.text(paths)
+        return lines.select(F.col("_metadata.file_name").alias("file_name"), numbers, F.col("value").alias("line"))
+    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "^\ufeff", "")
+    return read_chosen(files, chosen).select("file_name", F.posexplode(F.split(text, r"\r\n|\r|\n")).alias("piece_no", "line"))
 
 
 def file_date(name: Column | str) -> Column:

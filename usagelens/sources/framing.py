@@ -121,3 +121,12 @@ def frame_log_records(files: DataFrame) -> DataFrame:
     """One row per complete JSON record: file_name, record_no and the exact record text."""
     pieces = frame_pieces(files).where(F.col("kind") == RECORD)
     return pieces.select("file_name", "record_no", F.col("text").alias("record"))
+
+
+def line_pieces(lines: DataFrame) -> DataFrame:
+    """Each non-blank line (file_name, piece_no, line) as one piece, for files that hold one record per line.
+
+    A line that is no record becomes a reject by itself and leaves its neighbours alone.
+    """
+    pieces = lines.select("file_name", "piece_no", F.regexp_replace("line", r"(?U)^\s+|\s+$", "").alias("text"))
+    return pieces.where(F.col("text") != "").withColumn("kind", F.lit(RECORD))

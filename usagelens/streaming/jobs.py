@@ -8,7 +8,6 @@ are idempotent per batch, so a replayed batch neither loses nor double-counts ro
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from usagelens.operators.dedupe import CONTENT_COLUMNS
 from usagelens.plans import loading, views
 from usagelens.schema import DEFAULT_IGNORED_TEMPLATES, USAGE_LOG_COLUMNS
 from usagelens.sinks.store import UsageStore
-from usagelens.sources.files import read_log_directory, select_files_to_load, with_log_suffix
+from usagelens.sources.files import select_files_to_load, with_log_suffix
 from usagelens.streaming.sinks import KeyedBatchSink
 
 
@@ -42,8 +41,8 @@ def stream_ingest_logs(
 
     ``files`` is a stream of file rows (path, file_name, content), for example
     ``readStream.format("binaryFile")``.  Every micro-batch selects its closed, unprocessed
-    files and loads them with dynamic partition overwrite before recording them in the
-    ledger, so a replayed batch rewrites the same partitions.  Files named for today are
+    files and publishes their rows and ledger entries together, so a replayed batch finds them
+    done or loads them anew.  Files named for today are
     still being written and the stream will not show them again, so their paths are stored;
     the first run after they are closed reads them anew and loads them, even if no other file
     has arrived.  It fails if such a file is gone.  Returns the stored usage rows.
@@ -58,11 +57,9 @@ def stream_ingest_logs(
         loading.load_files(store, batch, select_files_to_load(batch, known(), today), ignored)
 
     _run(files.writeStream.foreachBatch(load_batch), checkpoint)
-    closed = [row["path"] for row in select_files_to_load(store.deferred(), known(), today).select("path").collect()]
-    if closed:
-        # Paths are read as patterns, so their special characters are escaped.
-        late = read_log_directory(spark, [re.sub(r"([\[\]{}*?\\])", r"\\\1", path) for path in closed])
-        loading.load_files(store, late, late, ignored)
+    closed = select_files_to_load(store.deferred(), known(), today)
+    if not closed.isEmpty():
+        loading.load_files(store, store.deferred(), closed, ignored)
     return store.usage_rows()
 
 
