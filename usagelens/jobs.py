@@ -10,6 +10,8 @@ here; call the plan functions directly to change them.
 
 from __future__ import annotations
 
+import os
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +19,15 @@ from pyspark.sql import functions as F
 
 from usagelens import templates as T
 from usagelens.operators import dedupe
-from usagelens.plans import access, activity, catalog, concepts, loading, models, requests, saved, similarity, views
-from usagelens.session import run_dir
+from usagelens.plans import access, activity, catalog, concepts, loading, models, requests, saved, sharing, similarity, views, workload
+from usagelens.plans.refresh import load_and_refresh
+from usagelens.plans.stored_views import StoredViews
+from usagelens.schema import USAGE_LOG_COLUMNS
+from usagelens.session import run_dir, stored
 from usagelens.sinks.store import UsageStore
 from usagelens.sources import files as file_rules
 from usagelens.sources.framing import frame_log_records as _frame_log_records
-from usagelens.tables import loaded_files, log_files, usage_log
+from usagelens.tables import line_log_files, loaded_files, log_files, usage_log
 
 # "Today" of the stored log directory: its files of this date are still being written.
 DIRECTORY_TODAY = "20240430"
@@ -248,13 +253,35 @@ def merge_usage_log_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_materialized_count_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a stored count-query table current after a directory load with late stages."""
-    from usagelens.plans.refresh import refresh_count_query
-
-    log = usage_log(spark, tables_dir)
+    log, files, ledger = usage_log(spark, tables_dir), log_files(spark, tables_dir), loaded_files(spark, tables_dir)
     store = _store(spark, "count-query")
-    return refresh_count_query(
-        spark, log, store, log_files(spark, tables_dir), DIRECTORY_TODAY, loaded_files(spark, tables_dir)
-    )
+    counts = StoredViews(spark, f"{store.root}/views", {"v_CountQuery": views.count_query})
+    load_and_refresh(store, counts, log, files, DIRECTORY_TODAY, ledger)
+    return counts.read("v_CountQuery")
+
+
+def nightly_audit_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled run: load new files, refresh the eleven stored views; what changed in each."""
+    log, files, ledger = usage_log(spark, tables_dir), log_files(spark, tables_dir), loaded_files(spark, tables_dir)
+    store = _store(spark, "nightly")
+    return load_and_refresh(store, StoredViews(spark, f"{store.root}/views"), log, files, DIRECTORY_TODAY, ledger)
+
+
+def load_lines_fast_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every new, closed file of a directory that holds one record per line; the rows appended."""
+    files, ledger = line_log_files(spark, tables_dir), loaded_files(spark, tables_dir)
+    result = loading.load_log_directory(_store(spark, "load-lines"), files, DIRECTORY_TODAY, ledger, lines=True)
+    return result.rows.drop("source_file")
+
+
+def take_back_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load two directories after the existing usage table, undo the first of these loads; all rows with their load's number."""
+    store, ledger = _store(spark, "take-back"), loaded_files(spark, tables_dir)
+    faulty = loading.load_log_directory(store, log_files(spark, tables_dir), DIRECTORY_TODAY, ledger)
+    good = loading.load_log_directory(store, line_log_files(spark, tables_dir), DIRECTORY_TODAY, ledger, lines=True)
+    store.take_back(faulty.load_id)
+    loads = ((1, usage_log(spark, tables_dir)), (2, store.rows_of([faulty.load_id])), (3, store.rows_of([good.load_id])))
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(n).alias("load_no"), *USAGE_LOG_COLUMNS) for n, rows in loads))
 
 
 # De-duplication.
@@ -350,6 +377,11 @@ def unfinished_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.unfinished_requests(usage_log(spark, tables_dir))
 
 
+def peak_concurrent_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, how many queries ran at the same time at most."""
+    return workload.peak_concurrent_queries(usage_log(spark, tables_dir))
+
+
 def request_stage_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: time before and after compile, and a single outcome."""
     return requests.request_stage_latency(usage_log(spark, tables_dir))
@@ -380,6 +412,11 @@ def cohort_definition_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     return concepts.cohort_definition_shape(usage_log(spark, tables_dir))
 
 
+def cohort_refinement_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort count, the concepts added and dropped since the one before in its session."""
+    return concepts.cohort_refinement_steps(usage_log(spark, tables_dir))
+
+
 def numeric_filter_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per concept and filter type: numeric filter uses and value range."""
     return concepts.numeric_filter_usage(usage_log(spark, tables_dir))
@@ -451,6 +488,21 @@ def identified_data_access(spark: SparkSession, tables_dir: str) -> DataFrame:
     return access.identified_data_access(usage_log(spark, tables_dir))
 
 
+def unusual_data_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a user fetched far more patients' data than before."""
+    return access.unusual_data_access(usage_log(spark, tables_dir))
+
+
+def shareable_usage_log(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """A stored copy of the usage table without names, tokens and query text.
+
+    The secret behind the pseudonyms is by default that of the environment variable
+    PSEUDONYM_SECRET; without one, each run uses a new secret that nobody keeps.
+    """
+    secret = secret or os.environ.get("PSEUDONYM_SECRET") or secrets.token_hex(32)
+    return stored(sharing.shareable_usage_log(usage_log(spark, tables_dir), secret), "shareable-usage-log")
+
+
 def refused_login_attempts_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refused logins per account."""
     return access.refused_login_attempts_by_user(usage_log(spark, tables_dir))

@@ -1,63 +1,27 @@
-"""Keeping a stored copy of the count-query view current as new logs load.
-
-Only requests touched by a new batch are recomputed: their rows are replaced by the view
-computed over the request's rows in the usage table plus the batch, so a completion or
-failure that arrives late updates its request, and untouched requests keep their rows.
-"""
+"""Loading new log files and bringing stored audit views up to date with them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import DataFrame
 
-from usagelens import templates as T
-from usagelens.plans import loading, views
+from usagelens.plans import loading
+from usagelens.plans.stored_views import StoredViews
 from usagelens.sinks.store import UsageStore
 
-COUNT_TEMPLATES = T.FAMILIES["count"]
-
-
-def touched_requests(batch: DataFrame) -> DataFrame:
-    """Distinct RequestIds of count-request events in a batch."""
-    rows = batch.where(F.col("MessageTemplate").isin(list(COUNT_TEMPLATES)) & F.col("RequestId").isNotNull())
-    return rows.select("RequestId").distinct()
-
-
-def upsert_count_query(spark: SparkSession, table_path: str, log: DataFrame, batch: DataFrame) -> DataFrame:
-    """Replace the stored rows of the batch's count requests by the view over log + batch.
-
-    ``log`` is the usage table before the batch.  The recomputation reads only rows of the
-    touched requests (a semi-join on RequestId), so its cost follows the batch, not the
-    table.  The merged table is checkpointed before it overwrites its own folder.
-    """
-    touched = touched_requests(batch)
-    relevant = log.unionByName(batch).join(touched, "RequestId", "left_semi")
-    recomputed = views.count_query(relevant)
-    try:
-        stored = spark.read.parquet(table_path)
-    except AnalysisException:
-        stored = views.count_query(log)
-    kept = stored.join(touched, "RequestId", "left_anti")
-    merged = kept.unionByName(recomputed).checkpoint()
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
-
 
-def refresh_count_query(
-    spark: SparkSession,
-    log: DataFrame,
-    store: UsageStore,
-    files: DataFrame,
-    today: str,
-    ledger: DataFrame | None = None,
+def load_and_refresh(
+    store: UsageStore, stored: StoredViews, log: DataFrame, files: DataFrame, today: str, ledger: DataFrame | None = None
 ) -> DataFrame:
-    """Materialise the count-query view, load new files, and upsert the touched requests.
+    """Load the new, closed log files, refresh all ``stored`` views and tell what changed in each.
 
-    The load appends the batch to the store's usage table and records its files in the
-    ledger; the stored view is then brought up to date.  Returns the stored view.
+    ``log`` holds the usage rows from before the store's own loads.  Loads that the views lack are
+    taken in, also those of an earlier run that stopped before its refresh, so a stopped run is
+    simply repeated.  The views follow loads of new files; after a reload or a load that was taken
+    back they are to be built anew.
     """
-    table_path = f"{store.root}/v_CountQuery"
-    views.count_query(log).write.mode("overwrite").parquet(table_path)
-    batch = loading.load_log_directory(store, files, today, ledger).rows.drop("source_file")
-    return upsert_count_query(spark, table_path, log, batch)
+    stored.build(log)
+    loading.load_log_directory(store, files, today, ledger)
+    known = stored.loads()
+    new = [load for load in store.load_ids() if load not in known]
+    before = log.unionByName(store.rows_of(list(known))) if known else log
+    return stored.refresh(before, store.rows_of(new), new)

@@ -165,7 +165,7 @@ def repeated_request_ids(log: DataFrame) -> DataFrame:
     return grouped.where(F.col("copies") > 1)
 
 
-def _family_stage_times(log: DataFrame, family: str) -> DataFrame:
+def family_stage_times(log: DataFrame, family: str) -> DataFrame:
     """Per RequestId of one family: earliest start, compile and finish, and the outcome."""
     start, compile_, done, failed = T.FAMILIES[family]
     t = F.col("MessageTemplate")
@@ -186,7 +186,7 @@ def unfinished_requests(log: DataFrame) -> DataFrame:
     """Start rows of requests that compiled but never completed or failed (reported as successes)."""
     out = []
     for family in T.FAMILIES:
-        per_request = _family_stage_times(log, family).where(
+        per_request = family_stage_times(log, family).where(
             (F.col("_compiles") > 0) & (F.col("_finishes") == 0)
         )
         start = T.FAMILIES[family][0]
@@ -208,7 +208,7 @@ def request_stage_latency(log: DataFrame) -> DataFrame:
     """Per family and request: waiting before compile, running after it, and one outcome."""
     out = []
     for family in T.FAMILIES:
-        per_request = _family_stage_times(log, family).where(F.col("_starts") > 0)
+        per_request = family_stage_times(log, family).where(F.col("_starts") > 0)
         out.append(
             per_request.select(
                 "family",

@@ -39,10 +39,6 @@ DEFAULT_IGNORED_TEMPLATES = (
     "Refreshed ServerState",
 )
 
-# Side tables of a load.
-REJECTS_DDL = "file string, raw string, reason string"
-LEDGER_DDL = "file_name string, loaded_at timestamp"
-
 # Columns every audit view starts and ends with.
 HEAD_COLUMNS = ("Timestamp", "User", "SessionId")
 TAIL_COLUMNS = ("RequestId", "ActionId", "ActionName", "RequestPath", "SourceContext")

@@ -80,6 +80,14 @@ class UsageStore:
         rows = self._read("rows", ROWS_DDL).where(F.col("batch").isin(batches))
         return rows.join(F.broadcast(loads.select("load_id")), "load_id", "left_semi").join(replaced, ["source_file", "load_id"], "left_anti")
 
+    def load_ids(self) -> list[str]:
+        """The visible loads in the order in which they were published."""
+        return [row["load_id"] for row in self._loads()[0].collect()]
+
+    def rows_of(self, loads: list[str]) -> DataFrame:
+        """What the usage table holds of some loads."""
+        return self.pieces().where((F.col("outcome") == "loaded") & F.col("load_id").isin(loads)).select(*USAGE_LOG_COLUMNS)
+
     def usage_rows(self, load_id: str | None = None, with_source: bool = False) -> DataFrame:
         """The stored usage table, or one load's part of it; ``with_source`` adds the source file name first."""
         rows = self.pieces() if load_id is None else self._read("rows", ROWS_DDL).where(F.col("batch") == load_id)

@@ -101,18 +101,28 @@ def stream_refused_login_alerts(
     output: str,
     threshold: int = 3,
 ) -> DataFrame:
-    """Accounts refused at least ``threshold`` times in a ten-minute UTC window.
+    """Accounts refused at least ``threshold`` times in a ten-minute UTC window, with all their attempts.
 
-    The refused account is read from the error text as in the unauthorized-login view.
-    Counts per account and window are stored batch by batch and added up when read, so late
-    refusals still count and each account and window gives one alert.
+    The refused account is read from the error text as in the unauthorized-login view.  The state
+    keeps the attempts of each account and window for good, so refusals count however late they
+    come.  The alert itself is stored below ``output``/alerts once, by the micro-batch in which the
+    threshold is reached; a repeated batch replaces its own alerts and repeats no earlier ones.
     """
     refused = views.unauthorized_login(log_stream).withColumn("user", user_key("User"))
     refused = refused.where(F.col("user").isNotNull() & F.col("Timestamp").isNotNull())
-    refused = refused.select("user", F.window("Timestamp", "10 minutes")["start"].alias("window_start"))
-    sink = KeyedBatchSink(spark, output, ["user", "window_start"])
-    _run(refused.writeStream.foreachBatch(_counted(sink, "attempts")), checkpoint)
-    return sink.totals(ALERT_DDL, "attempts").where(F.col("attempts") >= threshold)
+    attempts = refused.groupBy("user", F.window("Timestamp", "10 minutes")["start"].alias("window_start"))
+    keys = ["user", "window_start"]
+    totals, alerts = KeyedBatchSink(spark, f"{output}/attempts", keys), KeyedBatchSink(spark, f"{output}/alerts", keys)
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        reached = batch.where(F.col("attempts") >= threshold).persist()
+        totals.write_batch(reached, batch_id)
+        alerts.write_batch(reached.join(alerts.before(ALERT_DDL, batch_id), keys, "left_anti"), batch_id)
+        reached.unpersist()
+
+    counted = attempts.agg(F.count(F.lit(1)).alias("attempts"))
+    _run(counted.writeStream.outputMode("update").foreachBatch(alert), checkpoint)
+    return totals.current(ALERT_DDL)
 
 
 def stream_dedupe_records(

@@ -46,6 +46,13 @@ class KeyedBatchSink:
         kept = stored.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest"))
         return kept.drop("batch_id", "_latest")
 
+    def before(self, schema_ddl: str, batch_id: int) -> DataFrame:
+        """All rows written by earlier batches."""
+        try:
+            stored = self.spark.read.schema(f"{schema_ddl}, batch_id bigint").parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema_ddl)
+        return stored.where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def totals(self, schema_ddl: str, count: str) -> DataFrame:
         """For every key, the sum of ``count`` over all batches, each batch having stored its own part."""

@@ -26,3 +26,8 @@ def log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger of processed files (file_name, loaded_at)."""
     return read_table(spark, tables_dir, "loaded_files")
+
+
+def line_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A second server's log directory, listed like ``log_files``, with one record per line."""
+    return read_table(spark, tables_dir, "line_log_files")
