@@ -262,16 +262,12 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     # Texts of one template meet in hundreds of lists.  A pair that shares one of the n-grams just before is left to that list.
     in_order = Window.partitionBy("class").orderBy("place")
     grouped = grouped.withColumn("before", F.array_compact(F.array(*(F.lag("ngram", d).over(in_order) for d in range(1, SEEN_BEFORE + 1)))))
+    # The lists are dealt by n-gram first, which serves the counts of groups within a list too.
     in_list = Window.partitionBy("ngram")
+    grouped = grouped.withColumn("_mixed", F.min("group").over(in_list) != F.max("group").over(in_list)).where("_mixed")
     grouped = grouped.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("ngram", "group")))
-    grouped = grouped.withColumns(
-        {
-            "largest": F.max(F.struct("_n", "group")).over(in_list)["group"],
-            "_mixed": F.min("group").over(in_list) != F.max("group").over(in_list),
-        }
-    )
-    # Not stored: the lists are dealt by n-gram already, so they meet where they are.
-    mixed = grouped.where("_mixed").drop("_n", "_mixed")
+    grouped = grouped.withColumn("largest", F.max(F.struct("_n", "group")).over(in_list)["group"])
+    mixed = stored(grouped.drop("_n", "_mixed"), "ngram-lists")
     x, y = mixed.where(F.col("group") != F.col("largest")).alias("x"), mixed.alias("y")
     # The suffix filter: sets that differ in more n-grams than similar ones may are no candidates.
     flipped = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITIES), F.lit(0))
