@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from usagelens.llm.storage import documents
 
 BLOCK_ROWS = 50_000
+#: NumPy's hypergeometric sampler takes fewer rows than this.
+_NUMPY_ROWS = 1_000_000_000
 
 
 def shard_sizes(rows: int, shards: int) -> list[int]:
@@ -34,8 +36,7 @@ def communication_matrix(block_rows: list[int], shards: int, seed: int) -> list[
         sent, rest = [], n
         for shard in range(shards):
             others = int(left[shard + 1 :].sum())
-            # NumPy's sampler takes populations up to 1e9; beyond, a normal draw has the same law to within rounding.
-            here = _hypergeometric(draw, int(left[shard]), others, rest)
+            here = hypergeometric(draw, int(left[shard]), others, rest)
             sent.append(here)
             rest -= here
         left -= sent
@@ -43,12 +44,27 @@ def communication_matrix(block_rows: list[int], shards: int, seed: int) -> list[
     return out
 
 
-def _hypergeometric(draw: np.random.Generator, good: int, bad: int, taken: int) -> int:
-    if good + bad < 1_000_000_000:
-        return int(draw.hypergeometric(good, bad, taken)) if good + bad else 0
-    share = good / (good + bad)
-    spread = (taken * share * (1 - share) * (good + bad - taken) / (good + bad - 1)) ** 0.5
-    return int(min(max(round(draw.normal(taken * share, spread)), taken - bad, 0), good, taken))
+def hypergeometric(draw: np.random.Generator, good: int, bad: int, taken: int, most: int = _NUMPY_ROWS) -> int:
+    """Draw how many of ``taken`` rows out of ``good + bad`` are good ones.
+
+    NumPy draws for fewer than ``most`` rows.  Beyond, binomial draws are accepted as often as the
+    law without replacement asks for: the ratio of both laws is greatest at a known count, and
+    from there it is a product with a factor for each count in between.
+    """
+    total = good + bad
+    if total < most:
+        return int(draw.hypergeometric(good, bad, taken)) if total else 0
+    if 2 * taken > total:
+        return good - hypergeometric(draw, good, bad, total - taken, most)
+    likeliest = min((taken - 1) * good // total + 1, taken) if taken else 0
+    while True:
+        here = int(draw.binomial(taken, good / total))
+        if here > good or taken - here > bad:
+            continue
+        between = np.arange(min(here, likeliest), max(here, likeliest), dtype=np.float64)
+        factors = np.log1p(-between / max(good, 1)) - np.log1p(-(taken - between - 1) / max(bad, 1))
+        if draw.random() <= np.exp(-abs(factors.sum())):
+            return here
 
 
 def uniform_shards(rows: DataFrame, key: Column, shards: int, seed: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -104,7 +120,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir)
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     rows = docs.select("doc_id", (F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"))
-    return uniform_shards(rows, F.col("doc_id"), 8).select(
+    # Rows that share an id are told apart by their digests, so that a task run again orders them as before.
+    return uniform_shards(rows, F.struct("doc_id", "size", "text_crc32"), 8).select(
         "doc_id",
         "size",
         "text_crc32",
