@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,13 +44,15 @@ def _blocks(rows: int, cells: int, axis: str):
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: dict[int, list[tuple[int, np.ndarray]]] = {}
+        # Ids may all be multiples of some number, so blocks are dealt by their own numbers.
+        numbers = count(TaskContext.get().partitionId())
 
         def block(width: int) -> pd.DataFrame:
             ids, vectors = zip(*waiting.pop(width), strict=True)
             table = np.array(vectors, dtype=np.float64)
             table /= np.abs(table).max(axis=1, keepdims=True)  # keeps squares in range; cosines do not change
             codes, steps, errors = quantised(table)
-            cell = int(ids[0]) % cells
+            cell = next(numbers) % cells
             return pd.DataFrame(
                 {
                     "cell_row": [cell if axis == "row" else -1],
