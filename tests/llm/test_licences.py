@@ -74,3 +74,23 @@ def test_licences_are_found_in_comments_and_with_a_reference_to_a_file(spark):
         readme.format("Apache License 2.0", "LICENSE"): "Apache-2.0",
     }
     assert found(spark, texts) == [[name] for name in texts.values()]
+
+
+def test_further_licences_and_other_copyright_holders(spark):
+    lesser = GPL.replace("This program is free", "This library is free", 1).replace("GNU General Public", "GNU Lesser General Public")
+    affero = GPL.replace("GNU General Public", "GNU Affero General Public")
+    texts = {
+        BSD_3.replace("the copyright holder", "Foo Inc."): ["BSD-3-Clause"],
+        BSD_3.replace("the copyright holder nor the names of its", "Example University nor the names of its"): ["BSD-3-Clause"],
+        lesser.format(";", ";", 2.1): ["LGPL-2.1-or-later"],
+        lesser.format(":", ",", 3): ["LGPL-3.0-or-later"],
+        affero.format(":", ",", 3): ["AGPL-3.0-or-later"],
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy": ["Unlicense"],
+        "// SPDX-License-Identifier: MIT\npragma once;": ["MIT"],
+        "# Copyright 2020 Foo Inc.\n# SPDX-License-Identifier: GPL-2.0+\nimport os": ["GPL-2.0-or-later"],
+        "/* SPDX-License-Identifier: GPL-2.0-only */\nint x;": ["GPL-2.0"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": [],
+        "This software is licensed under the BSD 3-Clause License.": ["BSD-3-Clause"],
+        "Copyright 2020 Foo Inc. All rights reserved.": ["All-Rights-Reserved"],
+    }
+    assert found(spark, texts) == list(texts.values())

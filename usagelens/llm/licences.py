@@ -8,15 +8,36 @@ licence is not reported again within its long form.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.storage import documents
 
-_GPL_GRANT = (
-    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free"
-    " software foundation"
-)
+# The GNU licences by the names that their notices use, with the versions that there are.
+_GNU = {
+    "GPL": ("gnu general public license", ("2", "3")),
+    "LGPL": ("gnu lesser general public license", ("2.1", "3")),
+    "AGPL": ("gnu affero general public license", ("3",)),
+}
+_GNU_GRANT = "you can redistribute it and or modify it under the terms of the {} as published by the free software foundation"
+_LATER = "either version {} of the license or at your option any later version"
+# Licences by the identifiers that source files carry.
+_IDENTIFIERS = {
+    x: x
+    for x in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "Unlicense")
+} | {
+    f"{family}-{version}{ending}": f"{family}-{version}{'-or-later' if ending == '-or-later' else ''}"
+    for family, version in (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))
+    for ending in ("", "-only", "-or-later")
+}
+
+
+def _plain(words: str) -> str:
+    return re.sub(r"[^a-z0-9]+", " ", words.lower())
+
+
 # Known sentences, normalised: lower case, every run of other characters than letters and digits a single space.
 SENTENCES = {
     "released under the mit license": "mit-name",
@@ -42,17 +63,8 @@ SENTENCES = {
     " following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
     " products derived from this software without specific prior written permission": "bsd-endorse",
-    "this work is licensed under the gnu general public license version 2": "gpl-2-name",
-    "this work is licensed under the gnu general public license version 3": "gpl-3-name",
-    "licensed under the gnu general public license version 2": "gpl-2-name",
-    "licensed under the gnu general public license version 3": "gpl-3-name",
-    # The notice of version 2 has a semicolon before "either", which ends a sentence here; that of version 3 has a comma.
-    _GPL_GRANT: "gpl-grant",
-    "either version 2 of the license or at your option any later version": "version-2-later",
-    "either version 3 of the license or at your option any later version": "version-3-later",
-    f"{_GPL_GRANT} either version 2 of the license or at your option any later version": "gpl-2-later",
-    f"{_GPL_GRANT} either version 3 of the license or at your option any later version": "gpl-3-later",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2-name",
+    "this is free and unencumbered software released into the public domain": "unlicense",
     "this work has been released into the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
 }
@@ -63,27 +75,45 @@ SENTENCES |= {
     for version in ("3.0", "4.0")
 }
 
+# The notice of some versions has a semicolon before "either", which ends a sentence here; that of others has a comma.
+for _family, (_name, _versions) in _GNU.items():
+    SENTENCES[_GNU_GRANT.format(_name)] = f"{_family}-grant"
+    for _version in _versions:
+        _later = _LATER.format(_plain(_version))
+        SENTENCES[_later] = f"version-{_version}-later"
+        SENTENCES[f"{_GNU_GRANT.format(_name)} {_later}"] = f"{_family}-{_version}-later"
+
 SENTENCES |= {
     f"{verb} under the {licence}": name
-    for verb in ("licensed", "released", "distributed", "available")
+    for verb in ("licensed", "this work is licensed", "released", "distributed", "available")
     for licence, name in {
         "mit license": "mit-name",
+        "isc license": "isc-name",
+        "bsd 2 clause license": "bsd-2-name",
+        "bsd 3 clause license": "bsd-3-name",
         "apache license version 2 0": "apache-2-name",
         "apache license 2 0": "apache-2-name",
         "apache 2 0 license": "apache-2-name",
-        "gnu general public license version 2": "gpl-2-name",
-        "gnu general public license version 3": "gpl-3-name",
-        "gnu general public license v3 0": "gpl-3-name",
+        "mozilla public license 2 0": "mpl-2-name",
+        "mozilla public license version 2 0": "mpl-2-name",
+        "gnu general public license v3 0": "GPL-3-name",
+        **{f"{x} version {_plain(v)}": f"{family}-{v}-name" for family, (x, versions) in _GNU.items() for v in versions},
     }.items()
 } | {"the asf licenses this file to you under the apache license version 2 0 the license": "apache-2-name"}
+SENTENCES |= {f"spdx license identifier {_plain(x)}": f"spdx-{licence}" for x, licence in _IDENTIFIERS.items()}
 
 # What may stand before and after a known sentence, normalised.
 _OPENING = (
-    r"^(?:(?:\d+|[a-z]) (?=redistribution|neither)|this program is free software (?=you can)"
+    r"^(?:(?:\d+|[a-z]) (?=redistribution|neither)|this (?:program|library|software|file) is free software (?=you can)"
     r"|(?:this|the) (?:project|software|library|package|program|module|code|source code|repository|work|file) is"
     r" (?=licensed|released|distributed|available))"
 )
 _REFERENCE = r" see (?:the )?(?:accompanying )?(?:licen[cs]e|copying)(?: (?:licen[cs]e|copying|md|txt|rst|file)){0,5}(?: for (?:more |full )?(?:details|information))?$"
+# Whoever holds the copyright may be named in the clause on endorsement.
+_HOLDER = r"^neither the names? of .{1,200}? nor the names of (?:its|their|any|other|the)(?: other)? contributors"
+_ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
+# An identifier ends where the next word begins, unless that makes it part of an expression.
+_IDENTIFIER = r"(?s)^.*(SPDX-License-Identifier:\s*[\w.-]++)(?!\s+(?:OR|AND|WITH)\b).*$"
 
 # The first rule that fits wins its sentences; several fit one after the other.
 RULES = [
@@ -95,25 +125,34 @@ RULES = [
     ("Apache-2.0", ["apache-2-name", "apache-2-compliance", "apache-2-copy"]),
     ("Apache-2.0", ["apache-2-name"]),
     ("MIT", ["mit-name"]),
-    ("GPL-2.0-or-later", ["gpl-grant", "version-2-later"]),
-    ("GPL-3.0-or-later", ["gpl-grant", "version-3-later"]),
-    ("GPL-2.0-or-later", ["gpl-2-later"]),
-    ("GPL-3.0-or-later", ["gpl-3-later"]),
-    ("GPL-2.0", ["gpl-2-name"]),
-    ("GPL-3.0", ["gpl-3-name"]),
+    ("ISC", ["isc-name"]),
+    ("BSD-2-Clause", ["bsd-2-name"]),
+    ("BSD-3-Clause", ["bsd-3-name"]),
+    *(
+        (f"{family}-{version if '.' in version else version + '.0'}{ending}", run)
+        for family, (_, versions) in _GNU.items()
+        for version in versions
+        for ending, run in (
+            ("-or-later", [f"{family}-grant", f"version-{version}-later"]),
+            ("-or-later", [f"{family}-{version}-later"]),
+            ("", [f"{family}-{version}-name"]),
+        )
+    ),
     ("MPL-2.0", ["mpl-2-name"]),
+    ("Unlicense", ["unlicense"]),
     ("Public-Domain", ["public-domain"]),
+    *((x, [f"spdx-{x}"]) for x in dict.fromkeys(_IDENTIFIERS.values())),
     *((f"CC-{x[3:].upper()}", [x]) for x in dict.fromkeys(SENTENCES.values()) if x.startswith("cc-")),
     ("All-Rights-Reserved", ["all-rights-reserved"]),
 ]
 
 _LEGAL = r"(?i)licen[cs]ed?\b|copyright|warranty|\bpermission|redistribut|rights reserved|public domain"
-# A sentence ends after a stop and white space (but not within "v. 2.0"), at an empty line, and before a line that opens
+# A sentence ends after a stop and white space (but not within "v. 2.0" or "Foo Inc. nor"), at an empty line, and before a line that opens
 # like a licence sentence.  Comment marks at the start of a line count as white space.
 _MARGIN = r"""[\s#*/;%!<>|~"'-]*"""
 _BREAK = (
-    rf"(?<=[.!?;:])(?<!\b[vV]\.)\s+|\n{_MARGIN}\n"
-    rf"|\n(?={_MARGIN}(?:Licensed|Released|This|Copyright|All rights|Permission|Redistribution|Neither|You may)\b)"
+    rf"(?<=[.!?;:])(?<!\b[vV]\.)(?<!License-Identifier:)(?!(?<=\b(?:Inc|Ltd|Corp|Co)\.)\s+[a-z])\s+|\n{_MARGIN}\n"
+    rf"|\n(?={_MARGIN}(?:Licensed|Released|This|Copyright|All rights|Permission|Redistribution|Neither|You may|SPDX)\b)"
 )
 
 
@@ -122,9 +161,12 @@ def licence_sentences(text: Column) -> Column:
     known = F.create_map(*(F.lit(x) for pair in SENTENCES.items() for x in pair))
 
     def named(sentence: Column, place: Column) -> Column:
-        plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+        identifier = F.regexp_replace(F.regexp_replace(sentence, r"(\.0|\.1)\+", "$1-or-later"), _IDENTIFIER, "$1")
+        plain = F.when(sentence.contains("SPDX-License-Identifier:"), identifier).otherwise(sentence)
+        plain = F.trim(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", " "))
         # List marks such as "1." or "(c)" before a sentence do not belong to it, nor does an opening that may stand alone.
         plain = F.regexp_replace(F.regexp_replace(plain, _OPENING, ""), _REFERENCE, "")
+        plain = F.regexp_replace(plain, _HOLDER, _ANY_HOLDER)
         return F.struct(place.alias("place"), F.element_at(known, plain).alias("name"), sentence.alias("sentence"))
 
     numbered = F.transform(F.split(text, _BREAK), lambda s, i: F.struct(s.alias("s"), i.alias("i")))
@@ -156,7 +198,8 @@ def scan_licences(rows: DataFrame, text: str = "text") -> DataFrame:
     ``sentences`` lists the known ones (place in the text, name, wording) and
     ``unknown_sentences`` counts those with legal words that no known sentence equals.  NULL
     and empty texts, and texts without legal words, give no row.  Each row is judged alone:
-    there is no exchange, and repeated rows give repeated results.
+    there is no exchange, and repeated rows give repeated results.  An identifier that is part of an
+    expression, such as ``MIT OR Apache-2.0``, counts as unknown.
     """
     added = ("licences", "sentences", "unknown_sentences")
     legal = rows.drop(*added).where(F.col(text).rlike(_LEGAL)).withColumn("_legal", licence_sentences(F.col(text)))
