@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import secrets
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,23 @@ from pyspark.sql import functions as F
 
 from usagelens import templates as T
 from usagelens.operators import dedupe
-from usagelens.plans import access, activity, catalog, concepts, loading, models, requests, saved, sharing, similarity, views, workload
+from usagelens.plans import (
+    access,
+    activity,
+    catalog,
+    concepts,
+    disclosure,
+    drift,
+    loading,
+    models,
+    requests,
+    saved,
+    sharing,
+    similarity,
+    trail,
+    views,
+    workload,
+)
 from usagelens.plans.refresh import load_and_refresh
 from usagelens.plans.stored_views import StoredViews
 from usagelens.schema import USAGE_LOG_COLUMNS
@@ -31,6 +48,8 @@ from usagelens.tables import line_log_files, loaded_files, log_files, usage_log
 
 # "Today" of the stored log directory: its files of this date are still being written.
 DIRECTORY_TODAY = "20240430"
+# Requests that ended before this instant leave the usage table.
+ARCHIVE_BEFORE = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
 
 def _store(spark: SparkSession, job: str) -> UsageStore:
@@ -284,6 +303,21 @@ def take_back_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (rows.select(F.lit(n).alias("load_no"), *USAGE_LOG_COLUMNS) for n, rows in loads))
 
 
+def archive_old_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move requests that ended before March 2024 out of the usage table; the archived rows' ids and months."""
+    store = _store(spark, "archive")
+    store.add_rows(usage_log(spark, tables_dir))
+    store.archive_requests(ARCHIVE_BEFORE)
+    return store.archived().select("Id", "month")
+
+
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a directory load's payloads have that earlier ones lacked, and the reverse."""
+    store, ledger = _store(spark, "drift"), loaded_files(spark, tables_dir)
+    loaded = loading.load_log_directory(store, log_files(spark, tables_dir), DIRECTORY_TODAY, ledger).rows
+    return drift.payload_schema_drift(usage_log(spark, tables_dir), loaded)
+
+
 # De-duplication.
 
 
@@ -493,6 +527,31 @@ def unusual_data_access(spark: SparkSession, tables_dir: str) -> DataFrame:
     return access.unusual_data_access(usage_log(spark, tables_dir))
 
 
+def user_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One timeline of what every account did, across the audit views."""
+    return trail.user_audit_trail(usage_log(spark, tables_dir))
+
+
+def usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users, sessions and requests per month and institution, with subtotals."""
+    return trail.usage_report(usage_log(spark, tables_dir))
+
+
+def disclosure_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every release of patient data with the approval in force at that moment."""
+    return disclosure.disclosure_register(usage_log(spark, tables_dir))
+
+
+def differencing_risk_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort counts that single out at most ten patients when set against an earlier one."""
+    return disclosure.differencing_risk_counts(usage_log(spark, tables_dir))
+
+
+def search_success(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per search term, how many searches led to a concept used within half an hour."""
+    return concepts.search_success(usage_log(spark, tables_dir))
+
+
 def shareable_usage_log(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """A stored copy of the usage table without names, tokens and query text.
 

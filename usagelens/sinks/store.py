@@ -5,7 +5,9 @@ Layout under ``root``:
 * ``files/load_id=<id>/`` -- the files that a load chose, written before any of their rows.
 * ``rows/batch=<id>/`` -- the pieces of a load, by ``outcome`` (``loaded`` or ``rejected``).  Loaded rows
   carry the usage table's fourteen columns, rejects carry ``raw`` and ``reason``.
-* ``journal/`` -- one small file for each event: a load was published or taken back, or batches merged.
+* ``archive/run=<id>/month=<month>/`` -- old requests that left the usage table, as pieces too.
+* ``journal/`` -- one small file for each event: a load was published or taken back, batches were merged,
+  or old requests archived.
 * ``deferred/`` -- files that a stream saw while they were still being written.
 
 Readers see what the journal names, so a load appears whole, with the single file that publishes
@@ -17,17 +19,21 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from usagelens.schema import USAGE_LOG_COLUMNS
+from usagelens.session import stored
 
 _USAGE_DDL = ", ".join(f"`{c}` {'timestamp' if c == 'Timestamp' else 'string'}" for c in USAGE_LOG_COLUMNS)
 ROWS_DDL = f"{_USAGE_DDL}, raw string, reason string, piece_no int, source_file string, load_id string, batch string, outcome string"
 FILES_DDL = "path string, file_name string, recorded boolean, load_id string"
 JOURNAL_DDL = "event string, id string, replaces array<string>, at timestamp"
+#: A month of the archive is written as at most so many files by each run.
+ARCHIVE_FILES = 64
 
 
 @dataclass(frozen=True)
@@ -51,12 +57,13 @@ class UsageStore:
         row = self.spark.createDataFrame([(event, id_, replaces or [])], "event string, id string, replaces array<string>")
         row.coalesce(1).withColumn("at", F.current_timestamp()).write.mode("append").parquet(f"{self.root}/journal")
 
-    def _loads(self) -> tuple[DataFrame, list[str]]:
-        """The visible loads (load_id, at), and the batches that hold their rows.
+    def _journal(self) -> list:
+        """All events in order.  There is one for each load and not for each file, so they fit the driver."""
+        return self._read("journal", JOURNAL_DDL).orderBy("at").collect()
 
-        The journal has a row for each load and not for each file, so it fits the driver.
-        """
-        journal = self._read("journal", JOURNAL_DDL).orderBy("at").collect()
+    def _loads(self) -> tuple[DataFrame, list[str]]:
+        """The visible loads (load_id, at), and the batches that hold their rows."""
+        journal = self._journal()
         gone = {e["id"] for e in journal if e["event"] == "taken back"}
         merged = {batch for e in journal for batch in e["replaces"]}
         loads = [(e["id"], e["at"]) for e in journal if e["event"] == "published" and e["id"] not in gone]
@@ -76,8 +83,10 @@ class UsageStore:
     def pieces(self) -> DataFrame:
         """All stored pieces of the visible loads, each file's from its latest load."""
         loads, batches = self._loads()
+        return self._visible(self._read("rows", ROWS_DDL).where(F.col("batch").isin(batches)), loads)
+
+    def _visible(self, rows: DataFrame, loads: DataFrame) -> DataFrame:
         replaced = self._files(loads).where("replaced").select(F.col("file_name").alias("source_file"), "load_id").distinct()
-        rows = self._read("rows", ROWS_DDL).where(F.col("batch").isin(batches))
         return rows.join(F.broadcast(loads.select("load_id")), "load_id", "left_semi").join(replaced, ["source_file", "load_id"], "left_anti")
 
     def load_ids(self) -> list[str]:
@@ -135,6 +144,48 @@ class UsageStore:
         rows.write.partitionBy("outcome").parquet(f"{self.root}/rows/batch={new}")
         self._note("merged", new, batches)
 
+    def add_rows(self, rows: DataFrame) -> str:
+        """Store usage rows that come from no file as a load of their own; returns its id."""
+        load_id, missing = self.new_load_id(), F.lit(None).cast("string")
+        columns = {"raw": missing, "reason": missing, "piece_no": missing.cast("int"), "source_file": missing, "outcome": F.lit("loaded")}
+        self.write_load(load_id, rows.select(*USAGE_LOG_COLUMNS).withColumns(columns))
+        self.publish(load_id)
+        return load_id
+
+    def archive_requests(self, cutoff: datetime) -> None:
+        """Move the requests that ended before ``cutoff`` from the usage table to the archive.
+
+        A request moves with all its rows, under the month of its latest one, or not at all; a row
+        without a RequestId is a request of its own, and an unknown time keeps a request.  Both the
+        archive and what stays are written first, and one journal entry then switches to them.
+        A run that stops before that has changed nothing and can be repeated.
+        """
+        pieces, run = self.pieces(), self.new_load_id()
+        month = lambda time: F.to_date(F.date_trunc("month", time)).alias("month")
+        old = lambda time: F.col(time) < F.lit(cutoff)
+        with_id = F.col("RequestId").isNotNull()
+        requests = pieces.where(with_id & (F.col("outcome") == "loaded")).groupBy("RequestId")
+        requests = requests.agg(F.max("Timestamp").alias("_latest"), F.count_if(F.col("Timestamp").isNull()).alias("_untimed"))
+        ended = stored(requests.where(old("_latest") & (F.col("_untimed") == 0)).select("RequestId", month("_latest")), "ended-requests")
+        # Rows without a request take no part in the join, where they would all meet in one task.
+        alone = pieces.where(~with_id).withColumn("month", F.when(old("Timestamp") & (F.col("outcome") == "loaded"), month("Timestamp")))
+        dated = pieces.where(with_id).join(ended, "RequestId", "left").unionByName(alone).drop("batch")
+        gone = dated.where(F.col("month").isNotNull())
+        if gone.isEmpty():
+            return
+        gone.repartition("month", F.pmod(F.xxhash64("Id"), F.lit(ARCHIVE_FILES))).write.partitionBy("month").parquet(
+            f"{self.root}/archive/run={run}"
+        )
+        stays = dated.where(F.col("month").isNull()).drop("month").sortWithinPartitions("outcome", "MessageTemplate")
+        stays.write.partitionBy("outcome").parquet(f"{self.root}/rows/batch={run}")
+        self._note("archived", run, self._loads()[1])
+
+    def archived(self) -> DataFrame:
+        """The archived usage rows with their ``month``."""
+        runs = [e["id"] for e in self._journal() if e["event"] == "archived"]
+        rows = self._read("archive", f"{ROWS_DDL}, run string, month date").where(F.col("run").isin(runs))
+        return self._visible(rows, self._loads()[0]).select(*USAGE_LOG_COLUMNS, "month")
+
     def defer_files(self, files: DataFrame) -> None:
         """Remember files (path, file_name) to load once they are closed."""
         files.select("path", "file_name").write.mode("append").parquet(f"{self.root}/deferred")
