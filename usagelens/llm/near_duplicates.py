@@ -32,8 +32,6 @@ FREQUENT_NGRAMS = 1_000_000
 #: A profile counts the n-grams of a set in a power of two of bins, this many at least and more for larger sets.
 LEAST_BINS = 64
 NGRAMS_PER_BIN = 2
-#: Parities of how many n-grams of a set fall to each of 256 numbers, as four long columns.
-PARITIES = ["p0", "p1", "p2", "p3"]
 NEIGHBOURS = (1, 2, 3, 5, 8, 13)
 SEEN_BEFORE = 4
 _HELD_NGRAMS = 4_000_000
@@ -86,13 +84,6 @@ def _classes(owner: np.ndarray, value: np.ndarray, texts: int) -> tuple[np.ndarr
     return size, mix(sums[edges[1:]] - sums[edges[:-1]] + size.astype(np.uint64)).view(np.int64)
 
 
-def _parities(owner: np.ndarray, value: np.ndarray, texts: int) -> np.ndarray:
-    """A row of four numbers for each text.  Each n-gram that two sets do not share flips one bit between them."""
-    bits = 64 * len(PARITIES)
-    counts = np.bincount(owner * bits + ((value >> np.uint64(8)) % np.uint64(bits)).astype(np.int64), minlength=texts * bits)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(texts, len(PARITIES))
-
-
 def _profiles(owner: np.ndarray, value: np.ndarray, size: np.ndarray) -> pa.Array:
     """The profile of each text's set: how many n-grams fall to each bin, as bytes."""
     bins = np.maximum(LEAST_BINS, 1 << np.ceil(np.log2(np.maximum(size / NGRAMS_PER_BIN, 1))).astype(np.int64))
@@ -104,14 +95,14 @@ def _profiles(owner: np.ndarray, value: np.ndarray, size: np.ndarray) -> pa.Arra
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each text (id, size, class, profile) and one for each n-gram that several neighbouring texts share."""
-    names = ["id", "size", "class", "profile", *PARITIES, "ngram", "n"]
+    names = ["id", "size", "class", "profile", "ngram", "n"]
     held: list[np.ndarray] = []
 
     def shared() -> pa.RecordBatch:
         ngram, n = np.unique(np.concatenate(held), return_counts=True)
         held.clear()
         ngram, n = ngram[n > 1].view(np.int64), n[n > 1]
-        gone = [pa.nulls(len(n), kind) for kind in (*[pa.int64()] * 3, pa.binary(), *[pa.int64()] * len(PARITIES))]
+        gone = [pa.nulls(len(n), kind) for kind in (*[pa.int64()] * 3, pa.binary())]
         return pa.RecordBatch.from_arrays([*gone, pa.array(ngram), pa.array(n)], names)
 
     for batch in batches:
@@ -119,10 +110,9 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner, value = ngrams(part)
             texts = len(part.sizes)
             size, group = _classes(owner, value, texts)
-            parities = [pa.array(np.ascontiguousarray(x)) for x in _parities(owner, value, texts).T]
             ids = batch.column(0).slice(part.rows.start, texts)
             empty = [pa.nulls(texts, pa.int64())] * 2
-            columns = [ids, pa.array(size), pa.array(group), _profiles(owner, value, size), *parities, *empty]
+            columns = [ids, pa.array(size), pa.array(group), _profiles(owner, value, size), *empty]
             yield pa.RecordBatch.from_arrays(columns, names)
             held.append(value)
             if sum(map(len, held)) > _HELD_NGRAMS:
@@ -196,11 +186,7 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     spark = rows.sparkSession
     texts = rows.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     summary = stored(
-        texts.mapInArrow(
-            _summaries,
-            f"id long, size long, class long, profile binary, {', '.join(f'{p} long' for p in PARITIES)}, ngram long, n long",
-        ),
-        "ngram-summaries",
+        texts.mapInArrow(_summaries, "id long, size long, class long, profile binary, ngram long, n long"), "ngram-summaries"
     )
     members = summary.where(F.col("id").isNotNull())
     # The order decides only how many candidates there are, so the most frequent n-grams are enough to know.
@@ -211,13 +197,22 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     frequent = spark.sparkContext.broadcast((ngram, rank))
 
     prefixes = texts.select("text").mapInArrow(_prefixes(frequent), "ngram long, class long, size int, place int")
-    # Lists of a single class link nothing; most n-grams end here.
+    # Two similar sets first meet early in the smaller one, so a list keeps only classes that have such a partner in
+    # it.  Most n-grams end here.
     same = Window.partitionBy("ngram").orderBy("size", "class")
-    lists = prefixes.withColumns({"_before": F.lag("class").over(same), "_after": F.lead("class").over(same)})
-    lists = lists.where((F.col("_before") != F.col("class")) | (F.col("_after") != F.col("class")))
-    lists = stored(lists.drop("_before", "_after").distinct(), "ngram-lists")
+    early = F.when(F.col("size") - F.col("place") >= _shared_least(F.col("size"), F.col("size")), F.struct("class", "size"))
+    # Dealt before the columns that only serve this choice are added, so that these do not travel.
+    lists = prefixes.repartition("ngram").withColumns(
+        {
+            "_smaller": F.last(early, ignorenulls=True).over(same.rowsBetween(Window.unboundedPreceding, -1)),
+            "_larger": F.when(early.isNotNull(), F.lead(F.struct("class", "size")).over(same)),
+        }
+    )
+    after = (F.col("_smaller.class") != F.col("class")) & (OF * F.col("_smaller.size") >= SIMILAR * F.col("size"))
+    ahead = (F.col("_larger.class") != F.col("class")) & (OF * F.col("size") >= SIMILAR * F.col("_larger.size"))
+    lists = stored(lists.where(after | ahead).drop("_smaller", "_larger").distinct(), "ngram-lists")
 
-    classes = members.where("size > 0").groupBy("class").agg(F.min(F.struct("id", "size", "profile", *PARITIES)).alias("_c"))
+    classes = members.where("size > 0").groupBy("class").agg(F.min(F.struct("id", "size", "profile")).alias("_c"))
     classes = stored(classes.select("class", "_c.*"), "ngram-classes")
 
     def candidates(pairs: DataFrame) -> DataFrame:
@@ -257,8 +252,7 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     groups = connected_components(links)
 
     # Now the pairs across groups that are not verified yet.  In each list the largest group is not paired with itself.
-    named = classes.select("class", *PARITIES).join(groups.toDF("class", "group"), "class", "left")
-    grouped = lists.join(named.withColumn("group", F.coalesce("group", "class")), "class")
+    grouped = lists.join(groups.toDF("class", "group"), "class", "left").withColumn("group", F.coalesce("group", "class"))
     # Texts of one template meet in hundreds of lists.  A pair that shares one of the n-grams just before is left to that list.
     in_order = Window.partitionBy("class").orderBy("place")
     grouped = grouped.withColumn("before", F.array_compact(F.array(*(F.lag("ngram", d).over(in_order) for d in range(1, SEEN_BEFORE + 1)))))
@@ -269,19 +263,14 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     grouped = grouped.withColumn("largest", F.max(F.struct("_n", "group")).over(in_list)["group"])
     mixed = stored(grouped.drop("_n", "_mixed"), "ngram-lists")
     x, y = mixed.where(F.col("group") != F.col("largest")).alias("x"), mixed.alias("y")
-    # The suffix filter: sets that differ in more n-grams than similar ones may are no candidates.
-    flipped = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITIES), F.lit(0))
-    total = F.col("x.size") + F.col("y.size")
-    smaller = F.col("x.size") <= F.col("y.size")
     across = x.join(
         y,
         (F.col("x.ngram") == F.col("y.ngram"))
         & (F.col("x.group") != F.col("y.group"))
         & ~F.arrays_overlap("x.before", "y.before")
-        & (flipped <= total - 2 * _shared_least(F.col("x.size"), F.col("y.size")))
-        & F.when(smaller, possible(F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place"))).otherwise(
-            possible(F.col("y.size"), F.col("y.place"), F.col("x.size"), F.col("x.place"))
-        ),
+        & (OF * F.least("x.size", "y.size") >= SIMILAR * F.greatest("x.size", "y.size"))
+        # Where two sets first meet, all that they share is still to come.
+        & (F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) >= _shared_least(F.col("x.size"), F.col("y.size"))),
     ).select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"))
     across = across.distinct().join(neighbours, ["a", "b"], "left_anti")
     # Classes go by the least key of their rows, so a component's least node is the least key of the whole group.
