@@ -9,6 +9,8 @@ interface; ``register_views`` exposes them to SQL under their historic names.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -360,6 +362,36 @@ VIEWS = {
     "v_ExportREDCap": export_redcap,
 }
 USAGE_LOG_VIEW = "UsageLog"
+#: How many patients or hints a view reports, where it does.
+AMOUNTS = {
+    "v_CountQuery": "PatientCount",
+    "v_DatasetQuery": "PatientCount",
+    "v_DemographicsDatasetQuery": "ExportedCount",
+    "v_ConceptSearch": "HintsFound",
+}
+
+
+def view_outcomes(log: DataFrame) -> DataFrame:
+    """Every row of the eleven views in one shape: when, who, which request, and its outcome.
+
+    Success, duration and amount are NULL where a view has none, or the amount is no number.
+    """
+    parts = []
+    for name, view in VIEWS.items():
+        rows = view(log)
+        own = lambda column, kind, rows=rows: (F.col(column) if column in rows.columns else F.lit(None)).try_cast(kind)
+        parts.append(
+            rows.select(
+                F.lit(name).alias("view_name"),
+                "Timestamp",
+                "User",
+                "RequestId",
+                own("Success", "boolean").alias("Success"),
+                own("QueryExecutionTimeInSeconds", "decimal(18,1)").alias("duration"),
+                own(AMOUNTS.get(name), "bigint").alias("amount"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def register_views(log: DataFrame) -> list[str]:
