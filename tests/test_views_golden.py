@@ -116,3 +116,11 @@ def test_unfinished_request_is_a_success_without_end(spark):
     ]
     r = views.count_query(ingest_records(golden_records(spark, "\n".join(lines)))).collect()[0]
     assert r.Success is True and r.QueryEndTime is None and r.QueryExecutionTimeInSeconds is None
+
+
+def test_outcomes_hold_rows_of_every_view(log):
+    rows = {r["view_name"]: r for r in views.view_outcomes(log).collect()}
+    assert set(rows) == set(views.VIEWS)
+    count, search = rows["v_CountQuery"], rows["v_ConceptSearch"]
+    assert (count["RequestId"], count["Success"], count["amount"]) == ("r1", False, 46)
+    assert (search["Success"], search["duration"], search["amount"]) == (None, None, 3)
