@@ -1,5 +1,6 @@
 """Reports checked against brute-force computations in plain Python."""
 
+import hashlib
 import itertools
 import re
 import unicodedata
@@ -130,6 +131,23 @@ def test_near_duplicates_match_exact_jaccard(spark):
     assert abs(got[0].similarity - exact) < 1e-9
 
 
+def test_near_duplicates_of_one_template_are_all_found(spark):
+    # Made-up statements of one template: they differ by one word, or by the length of their ends.
+    template = "WITH w AS ( SELECT p FROM person AS s WHERE EXISTS ( SELECT 1 FROM fact WHERE s.p = fact.p AND code = {} ) AND s.note LIKE x ) SELECT p FROM w"
+    statements = [template.format(f"D{i}") + " ORDER BY p LIMIT 10" * (i % 4) for i in range(40)]
+    shingles = {s: {tuple(s.split()[i : i + 5]) for i in range(len(s.split()) - 4)} for s in statements}
+    name = {s: hashlib.sha256(s.encode()).hexdigest() for s in statements}
+    want = {}
+    for a, b in itertools.combinations(sorted(statements, key=name.get), 2):
+        similarity_ = len(shingles[a] & shingles[b]) / len(shingles[a] | shingles[b])
+        if similarity_ >= 0.7:
+            want[name[a], name[b]] = pytest.approx(similarity_)
+    assert 0 < len(want) < 40 * 39 // 2
+    got = similarity.near_duplicate_sql_statements(_count_log(spark, statements)).collect()
+    assert len(got) == len(want)
+    assert {(r.statement_a, r.statement_b): r.similarity for r in got} == want
+
+
 def _count_log(spark, statements):
     """A minimal usage log with one finished count request per statement (made up)."""
     rows = []
