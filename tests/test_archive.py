@@ -3,6 +3,8 @@
 from collections import Counter
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
 from usagelens.plans import views
 from usagelens.plans.drift import payload_schema_drift, value_paths
 from usagelens.schema import USAGE_LOG_COLUMNS
@@ -40,6 +42,22 @@ def test_old_requests_move_whole_and_only_once(spark, sf01, workdir):
     assert store.archived().isEmpty() and store.usage_rows().isEmpty()
 
 
+def test_rows_of_no_file_stay_spread_over_tasks(spark, sf01, workdir):
+    # Settings as with tables too large for Spark to broadcast by itself; each stored file is a task's input.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "4m"}
+    before = {k: spark.conf.get(k) for k in settings}
+    store = UsageStore(spark, workdir)
+    store.add_rows(usage_log(spark, sf01).repartition(4))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = store.usage_rows().groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(rows) == 4
+
+
 def test_paths_of_all_values():
     found = value_paths('{"a":[{"b":1},{"b":null},[2.5]],"c.d":{},"e":true}')
     assert found == sorted(

@@ -87,7 +87,10 @@ class UsageStore:
 
     def _visible(self, rows: DataFrame, loads: DataFrame) -> DataFrame:
         replaced = self._files(loads).where("replaced").select(F.col("file_name").alias("source_file"), "load_id").distinct()
-        return rows.join(F.broadcast(loads.select("load_id")), "load_id", "left_semi").join(replaced, ["source_file", "load_id"], "left_anti")
+        # The names of files that were loaded again go to the rows.  Exchanged by file, the rows of a large file, and
+        # all rows that come from none, would meet in one task.
+        rows = rows.join(F.broadcast(loads.select("load_id")), "load_id", "left_semi")
+        return rows.join(F.broadcast(replaced), ["source_file", "load_id"], "left_anti")
 
     def load_ids(self) -> list[str]:
         """The visible loads in the order in which they were published."""
