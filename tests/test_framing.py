@@ -1,7 +1,9 @@
 import json
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from usagelens.sources.framing import RECORD, STRAY, UNCLOSED, frame_pieces, split_pieces
 
@@ -65,3 +67,11 @@ def test_spark_framing_numbers_records_per_file(spark):
         ("b.log", 1, STRAY, None),
         ("b.log", 2, RECORD, 1),
     ]
+
+
+def test_python_holds_few_files_at_a_time(spark):
+    # Made-up files of a megabyte each, all in one task.
+    files = spark.range(0, 30, 1, 1).select(F.concat("id", F.lit(".log")).alias("file_name"), F.repeat(F.lit("{} "), 350_000).cast("binary").alias("content"))
+    sizes = files.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long")
+    rows = [r["n"] for r in sizes.collect()]
+    assert sum(rows) == 30 and max(rows) <= 5
