@@ -6,9 +6,9 @@ prefixes meet are held against the sizes of their sets, the places where they me
 profile of the whole sets; the remaining pairs are verified on the sets themselves, once each.
 
 Texts with equal sets form a class and are joined as one.  What is wanted are groups of linked
-texts, so links are first sought between neighbours in each list of a shared n-gram.  Then only
-pairs across the groups found so far are left to check, and a large group of copies never has
-all its pairs formed.
+texts, so links are first sought between neighbours in each list of a shared n-gram, and with the
+text that the others of the list seem to be edited from.  Then only pairs across the groups found so
+far are left to check, and a large group of copies never has all its pairs formed.
 """
 
 from __future__ import annotations
@@ -32,9 +32,9 @@ FREQUENT_NGRAMS = 1_000_000
 #: A profile counts the n-grams of a set in a power of two of bins, this many at least and more for larger sets.
 LEAST_BINS = 64
 NGRAMS_PER_BIN = 2
-NEIGHBOURS = (1, 2, 3, 5, 8, 13)
+NEIGHBOURS = (1, 2, 3)
 SEEN_BEFORE = 4
-_HELD_NGRAMS = 4_000_000
+_HELD_NGRAMS = 2_000_000
 BROADCAST_IDS = 1_000_000  # of 16 bytes
 _BITS = np.uint64(51)
 _FACTORS = mix(np.arange(100, 100 + NGRAM_WORDS, dtype=np.uint64)) | np.uint64(1)
@@ -99,9 +99,13 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[np.ndarray] = []
 
     def shared() -> pa.RecordBatch:
-        ngram, n = np.unique(np.concatenate(held), return_counts=True)
+        ngram = np.concatenate(held)
         held.clear()
-        ngram, n = ngram[n > 1].view(np.int64), n[n > 1]
+        ngram.sort()
+        # Most n-grams stand alone and are dropped before anything is counted.
+        same = np.zeros(len(ngram) + 1, bool)
+        same[1:-1] = ngram[1:] == ngram[:-1]
+        ngram, n = np.unique(ngram[same[1:] | same[:-1]].view(np.int64), return_counts=True)
         gone = [pa.nulls(len(n), kind) for kind in (*[pa.int64()] * 3, pa.binary())]
         return pa.RecordBatch.from_arrays([*gone, pa.array(ngram), pa.array(n)], names)
 
@@ -240,13 +244,22 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
         ahead = F.least(place_a, place_b) + F.least(size_a - place_a, size_b - place_b)
         return (OF * size_a >= SIMILAR * size_b) & (ahead >= _shared_least(size_a, size_b))
 
-    def earlier(distance):
-        """Each class of a list with the one so many places before it."""
-        one = lambda c: F.lag(c, distance).over(same)
-        fits = possible(one("size"), one("place"), F.col("size"), F.col("place"))
-        return F.when(fits, F.struct(F.least(one("class"), "class").alias("a"), F.greatest(one("class"), "class").alias("b")))
-
-    near = lists.select(F.array(*(earlier(d) for d in NEIGHBOURS)).alias("p")).select(F.explode("p").alias("p")).where("p IS NOT NULL")
+    def paired(one):
+        """Each class of a list with another one of it, if the two can be similar."""
+        smaller = (one["size"] < F.col("size")) | ((one["size"] == F.col("size")) & (one["place"] <= F.col("place")))
+        entry = F.struct("place", "size", "class")
+        a, b = F.when(smaller, one).otherwise(entry), F.when(smaller, entry).otherwise(one)
+        fits = (one["class"] != F.col("class")) & possible(a["size"], a["place"], b["size"], b["place"])
+        return F.when(fits, F.struct(F.least(one["class"], "class").alias("a"), F.greatest(one["class"], "class").alias("b")))
+
+    # An edited copy has n-grams of its own, which come first in the order.  So the text that the copies of a list were made
+    # from is the one that meets the list earliest.  It is the same in most lists of a group, and links copies that differ
+    # too much from each other.
+    in_list = Window.partitionBy("ngram")
+    entry = F.struct("place", "size", "class")
+    others = [F.min(entry).over(in_list), *(F.lag(entry, d).over(same) for d in NEIGHBOURS)]
+    near = lists.select("*", F.array(*others).alias("_others")).select(F.transform("_others", paired).alias("p"))
+    near = near.select(F.explode("p").alias("p")).where("p IS NOT NULL")
     neighbours = candidates(near.select("p.*"))
     links = stored(verified(neighbours), "ngram-links")
     groups = connected_components(links)
@@ -257,7 +270,6 @@ def similar_groups(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     in_order = Window.partitionBy("class").orderBy("place")
     grouped = grouped.withColumn("before", F.array_compact(F.array(*(F.lag("ngram", d).over(in_order) for d in range(1, SEEN_BEFORE + 1)))))
     # The lists are dealt by n-gram first, which serves the counts of groups within a list too.
-    in_list = Window.partitionBy("ngram")
     grouped = grouped.withColumn("_mixed", F.min("group").over(in_list) != F.max("group").over(in_list)).where("_mixed")
     grouped = grouped.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("ngram", "group")))
     grouped = grouped.withColumn("largest", F.max(F.struct("_n", "group")).over(in_list)["group"])
