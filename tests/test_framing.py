@@ -5,7 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from usagelens.sources.framing import RECORD, STRAY, UNCLOSED, frame_pieces, split_pieces
+from usagelens.sinks.store import UsageStore
+from usagelens.sources.framing import RECORD, STRAY, UNCLOSED, _frame_batches, frame_pieces, split_pieces
 
 
 def test_back_to_back_indented_and_bom():
@@ -75,3 +76,25 @@ def test_python_holds_few_files_at_a_time(spark):
     sizes = files.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long")
     rows = [r["n"] for r in sizes.collect()]
     assert sum(rows) == 30 and max(rows) <= 5
+
+
+def test_pieces_of_a_large_file_leave_python_bit_by_bit():
+    # A made-up file of 3 MB with a stray word in the middle.
+    record = '{"x": "' + "é" * 90 + '"}'
+    content = "\n".join([record] * 8000 + ["stray"] + [record] * 8000).encode()
+    files = pa.RecordBatch.from_pydict({"file_name": ["a.log", "b.log"], "content": [content, None]})
+    batches = list(_frame_batches(iter([files])))
+    assert max(b.nbytes for b in batches) < 1_000_000
+    rows = pa.Table.from_batches(batches)
+    assert rows["piece_no"].to_pylist() == list(range(1, 16_002))
+    assert rows["record_no"].to_pylist() == [*range(1, 8001), None, *range(8001, 16_001)]
+
+
+def test_the_journal_needs_no_python_workers(spark, workdir):
+    store = UsageStore(spark, f"{workdir}/journal-only")
+    store.publish("a")
+    store.publish("b")
+    store.take_back("a")
+    loads = store._loads()[0]
+    assert [r["load_id"] for r in loads.collect()] == ["b"]
+    assert "ExistingRDD" not in loads._jdf.queryExecution().toString()

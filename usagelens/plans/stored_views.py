@@ -62,8 +62,9 @@ class StoredViews:
         touched.write.mode("overwrite").parquet(f"{self.root}/touched/refresh={refresh}")
         for name, view in self.views.items():
             view(log).write.mode("overwrite").parquet(f"{self.root}/views/{name}/refresh={refresh}")
-        entry = self.spark.createDataFrame([(refresh, loads)], "refresh int, loads array<string>")
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/journal")
+        names = F.array(*map(F.lit, loads)).cast("array<string>")
+        entry = self.spark.range(0, 1, 1, 1).select(F.lit(refresh).alias("refresh"), names.alias("loads"))
+        entry.write.mode("append").parquet(f"{self.root}/journal")
 
     def build(self, log: DataFrame, loads: list[str] | None = None) -> None:
         """Store every view over ``log``, unless this has been done before."""

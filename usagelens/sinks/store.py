@@ -23,6 +23,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from usagelens.schema import USAGE_LOG_COLUMNS
@@ -50,12 +51,13 @@ class UsageStore:
         try:
             return self.spark.read.schema(ddl).parquet(f"{self.root}/{name}")
         except AnalysisException:
-            return self.spark.createDataFrame([], ddl)
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(ddl)])
 
     def _note(self, event: str, id_: str, replaces: list[str] | None = None) -> None:
         """Add an event to the journal; it is one file, so it appears at once."""
-        row = self.spark.createDataFrame([(event, id_, replaces or [])], "event string, id string, replaces array<string>")
-        row.coalesce(1).withColumn("at", F.current_timestamp()).write.mode("append").parquet(f"{self.root}/journal")
+        replaced = F.array(*map(F.lit, replaces or [])).cast("array<string>")
+        row = self.spark.range(0, 1, 1, 1).select(F.lit(event).alias("event"), F.lit(id_).alias("id"), replaced.alias("replaces"))
+        row.withColumn("at", F.current_timestamp()).write.mode("append").parquet(f"{self.root}/journal")
 
     def _journal(self) -> list:
         """All events in order.  There is one for each load and not for each file, so they fit the driver."""
@@ -63,12 +65,13 @@ class UsageStore:
 
     def _loads(self) -> tuple[DataFrame, list[str]]:
         """The visible loads (load_id, at), and the batches that hold their rows."""
-        journal = self._journal()
+        events = self._read("journal", JOURNAL_DDL)
+        journal = events.collect()
         gone = {e["id"] for e in journal if e["event"] == "taken back"}
         merged = {batch for e in journal for batch in e["replaces"]}
-        loads = [(e["id"], e["at"]) for e in journal if e["event"] == "published" and e["id"] not in gone]
+        loads = events.where((F.col("event") == "published") & ~F.col("id").isin(gone)).select(F.col("id").alias("load_id"), "at")
         batches = [e["id"] for e in journal if e["event"] != "taken back" and e["id"] not in merged]
-        return self.spark.createDataFrame(loads, "load_id string, at timestamp"), batches
+        return loads, batches
 
     def _files(self, loads: DataFrame) -> DataFrame:
         """The files of visible loads, and whether a later load has replaced them."""
@@ -94,7 +97,7 @@ class UsageStore:
 
     def load_ids(self) -> list[str]:
         """The visible loads in the order in which they were published."""
-        return [row["load_id"] for row in self._loads()[0].collect()]
+        return [row["load_id"] for row in self._loads()[0].orderBy("at").collect()]
 
     def rows_of(self, loads: list[str]) -> DataFrame:
         """What the usage table holds of some loads."""

@@ -28,24 +28,31 @@ RECORD = "record"
 STRAY = "stray"
 UNCLOSED = "unclosed"
 
+# Pieces leave Python in batches of about this size, so that a large file's are not held all at once.
+_CHARACTERS_AT_A_TIME = 1 << 18
+
 PIECES_DDL = "file_name string, piece_no int, kind string, record_no int, text string"
 
 
 def split_pieces(text: str) -> list[tuple[str, str]]:
+    """All (kind, text) pieces of decoded file text, in file order."""
+    return list(iter_pieces(text))
+
+
+def iter_pieces(text: str) -> Iterator[tuple[str, str]]:
     """Split decoded file text into (kind, text) pieces in file order.
 
     Records keep their exact text; each stretch of non-blank text between records is one
     ``stray`` piece, trimmed; an object still open at the end is one ``unclosed`` piece from
     its brace to the end, trimmed.  A leading byte-order mark is skipped.
     """
-    pieces: list[tuple[str, str]] = []
     pos = 1 if text.startswith("\ufeff") else 0
     n = len(text)
     while pos < n:
         start = text.find("{", pos)
         gap = text[pos : start if start >= 0 else n].strip()
         if gap:
-            pieces.append((STRAY, gap))
+            yield STRAY, gap
         if start < 0:
             break
         depth = 0
@@ -60,11 +67,10 @@ def split_pieces(text: str) -> list[tuple[str, str]]:
                     end = m.end()
                     break
         if end < 0:
-            pieces.append((UNCLOSED, text[start:].strip()))
+            yield UNCLOSED, text[start:].strip()
             break
-        pieces.append((RECORD, text[start:end]))
+        yield RECORD, text[start:end]
         pos = end
-    return pieces
 
 
 _PIECES_SCHEMA = pa.schema(
@@ -80,31 +86,24 @@ _PIECES_SCHEMA = pa.schema(
 
 def _frame_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        names = batch.column("file_name").to_pylist()
-        contents = batch.column("content")
-        for i, name in enumerate(names):
-            raw = contents[i].as_py() or b""
-            pieces = split_pieces(raw.decode("utf-8", errors="replace"))
-            if not pieces:
-                continue
-            record_no = 0
-            numbers = []
-            for kind, _ in pieces:
-                if kind == RECORD:
-                    record_no += 1
-                    numbers.append(record_no)
-                else:
-                    numbers.append(None)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([name] * len(pieces), pa.string()),
-                    pa.array(range(1, len(pieces) + 1), pa.int32()),
-                    pa.array([k for k, _ in pieces], pa.string()),
-                    pa.array(numbers, pa.int32()),
-                    pa.array([t for _, t in pieces], pa.string()),
-                ],
-                schema=_PIECES_SCHEMA,
-            )
+        for name, content in zip(batch.column("file_name").to_pylist(), batch.column("content"), strict=True):
+            text = str(content.as_buffer() or b"", "utf-8", "replace")
+            record_no = size = 0
+            rows: list[tuple] = []
+            for piece_no, (kind, piece) in enumerate(iter_pieces(text), 1):
+                record_no += kind == RECORD
+                rows.append((name, piece_no, kind, record_no if kind == RECORD else None, piece))
+                size += len(piece)
+                if size >= _CHARACTERS_AT_A_TIME:
+                    yield _piece_batch(rows)
+                    rows, size = [], 0
+            if rows:
+                yield _piece_batch(rows)
+
+
+def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PIECES_SCHEMA, strict=True)], schema=_PIECES_SCHEMA)
 
 
 def frame_pieces(files: DataFrame) -> DataFrame:
