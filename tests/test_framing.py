@@ -1,4 +1,7 @@
 import json
+import os
+import subprocess
+import sys
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -6,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from usagelens.sinks.store import UsageStore
-from usagelens.sources.framing import RECORD, STRAY, UNCLOSED, _frame_batches, frame_pieces, split_pieces
+from usagelens.sources import framing
+from usagelens.sources.framing import RECORD, STRAY, UNCLOSED, _frame_batches, frame_pieces, iter_pieces, split_pieces
 
 
 def test_back_to_back_indented_and_bom():
@@ -90,6 +94,42 @@ def test_pieces_of_a_large_file_leave_python_bit_by_bit():
     assert rows["record_no"].to_pylist() == [*range(1, 8001), None, *range(8001, 16_001)]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text('{}"\\ aé\n', min_size=1, max_size=6), max_size=12))
+def test_slices_give_the_pieces_of_the_whole_text(slices):
+    assert list(iter_pieces(slices)) == split_pieces("".join(slices))
+
+
+def test_large_files_enter_python_in_slices(spark, monkeypatch):
+    # Made-up files: one with two-byte letters all over and an open end, an empty one, one without content.
+    text = "\ufeff" + ('{"x": "' + "é" * 50 + '"}\n') * 8000 + "stray" + '{"open": "' + "é" * 300_000
+    rows = [("a.log", text.encode()), ("b.log", b""), ("c.log", None), ("d.log", b"{}")]
+    files = spark.createDataFrame(rows, "file_name string, content binary").coalesce(1)
+    found = [(r.file_name, r.piece_no, r.kind, r.text) for r in frame_pieces(files).orderBy("file_name", "piece_no").collect()]
+    assert found == [("a.log", n, *piece) for n, piece in enumerate(split_pieces(text), 1)] + [("d.log", 1, RECORD, "{}")]
+
+    def longest(batches):
+        for batch in batches:
+            size = max(len(content) for content in batch.column("content").to_pylist())
+            yield pa.RecordBatch.from_pylist([{"file_name": None, "piece_no": size, "kind": None, "record_no": None, "text": None}], framing._PIECES_SCHEMA)
+
+    monkeypatch.setattr(framing, "_frame_batches", longest)
+    assert max(r.piece_no for r in frame_pieces(files).collect()) <= 1 << 18
+
+
+def test_framing_does_not_load_pandas():
+    code = """
+import sys
+import pyarrow as pa
+from usagelens.sources.framing import _frame_batches, _text_column
+columns = [_text_column(["a.log"]), _text_column(['{"a": 1} stray']).view(pa.binary())]
+files = pa.RecordBatch.from_arrays(columns, ["file_name", "content"])
+assert sum(batch.num_rows for batch in _frame_batches(iter([files]))) == 2
+assert "pandas" not in sys.modules
+"""
+    subprocess.run([sys.executable, "-c", code], check=True, cwd=os.path.dirname(os.path.dirname(framing.__file__)) + "/..")
+
+
 def test_the_journal_needs_no_python_workers(spark, workdir):
     store = UsageStore(spark, f"{workdir}/journal-only")
     store.publish("a")

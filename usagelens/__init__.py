@@ -8,7 +8,7 @@ with the outcome and duration of each query) and a set of reports built on them.
 
 Everything is expressed with the DataFrame API so that Catalyst prunes, pushes filters into
 the Parquet scan and picks join strategies; only the framing of raw file bytes into JSON
-records runs in Python (Arrow batches, one file per row).
+records runs in Python (Arrow batches, each file in slices).
 """
 
 import sys
